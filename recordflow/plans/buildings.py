@@ -224,3 +224,88 @@ def run_buildings_job(
     for row in items_city_frequency(table).toLocalIterator():
         print("items_city_frequency:", row["city"], row["count"])
     return {"table": table_path, "items_above_mean_rows": above_rows}
+
+
+# ---- reference SQL (DuckDB dialect) over the raw table `buildings`, used by the tests ----
+
+# The keyed table: per non-NULL id, the first record by (received_at, batch, pos).
+LOADED_BUILDINGS_SQL = """
+loaded AS (
+  SELECT id, name, street, city, zipcode, floors, year, CAST(parking AS BIGINT) AS parking,
+         prob_price, views
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at, batch, pos) AS rn
+    FROM buildings WHERE id IS NOT NULL
+  ) WHERE rn = 1
+)"""
+
+LOADED_TABLE_SQL = f"WITH {LOADED_BUILDINGS_SQL} SELECT * FROM loaded"
+
+ITEMS_CHEAPEST_SQL = (
+    f"WITH {LOADED_BUILDINGS_SQL} SELECT * FROM loaded ORDER BY prob_price ASC NULLS FIRST, id LIMIT 110"
+)
+
+ITEMS_PRICE_STATS_SQL = f"""WITH {LOADED_BUILDINGS_SQL}
+SELECT CAST(SUM(prob_price) AS BIGINT) AS sum, MIN(prob_price) AS min, MAX(prob_price) AS max,
+       AVG(prob_price) AS avg
+FROM loaded"""
+
+ITEMS_CITY_FREQUENCY_SQL = f"""WITH {LOADED_BUILDINGS_SQL}
+SELECT city, COUNT(*) AS count FROM loaded GROUP BY city ORDER BY count DESC, city NULLS FIRST"""
+
+ABOVE_MEAN_SQL = f"""WITH {LOADED_BUILDINGS_SQL}
+SELECT * FROM loaded WHERE prob_price > (SELECT AVG(prob_price) FROM loaded)"""
+
+ITEMS_ABOVE_MEAN_SQL = f"""WITH {LOADED_BUILDINGS_SQL},
+primary_rows AS (
+  SELECT * FROM loaded WHERE prob_price > (SELECT AVG(prob_price) FROM loaded)
+  ORDER BY prob_price, id LIMIT 110
+)
+SELECT * FROM primary_rows
+UNION ALL
+SELECT * FROM (SELECT * FROM loaded ORDER BY prob_price DESC NULLS LAST, id LIMIT 110)
+WHERE NOT EXISTS (SELECT 1 FROM primary_rows)"""
+
+CITY_PRICE_SUMMARY_SQL = f"""WITH {LOADED_BUILDINGS_SQL}
+SELECT city, COUNT(*) AS buildings, CAST(SUM(prob_price) AS BIGINT) AS sum, MIN(prob_price) AS min,
+       MAX(prob_price) AS max, AVG(prob_price) AS avg
+FROM loaded GROUP BY city"""
+
+IGNORED_BUILDING_RECORDS_SQL = """
+WITH ranked AS (
+  SELECT batch, pos, id,
+         row_number() OVER w AS rn,
+         first_value(batch) OVER w AS kept_batch,
+         first_value(pos) OVER w AS kept_pos
+  FROM buildings WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY received_at, batch, pos
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT batch, pos, id, 'duplicate' AS reason, kept_batch, kept_pos FROM ranked WHERE rn > 1
+UNION ALL
+SELECT batch, pos, id, 'null_id', CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT) FROM buildings WHERE id IS NULL"""
+
+INFER_SCHEMA_SQL = """
+WITH first_record AS (
+  SELECT * FROM buildings ORDER BY received_at, batch, pos LIMIT 1
+), kinds AS (
+  SELECT * FROM (VALUES
+    (1, 'id', 'int'), (2, 'name', 'text'), (3, 'street', 'text'), (4, 'city', 'text'),
+    (5, 'zipcode', 'int'), (6, 'floors', 'int'), (7, 'year', 'int'), (8, 'parking', 'int'),
+    (9, 'prob_price', 'int'), (10, 'views', 'int')) AS k(position, field, kind)
+), nulls AS (
+  SELECT unnest(['id', 'name', 'street', 'city', 'zipcode', 'floors', 'year', 'parking',
+                 'prob_price', 'views']) AS field,
+         unnest([id IS NULL, name IS NULL, street IS NULL, city IS NULL, zipcode IS NULL,
+                 floors IS NULL, year IS NULL, parking IS NULL, prob_price IS NULL,
+                 views IS NULL]) AS is_null
+  FROM first_record
+)
+SELECT CAST(position AS INTEGER) AS position, k.field,
+       CASE WHEN is_null OR kind = 'text' THEN 'TEXT' ELSE 'INTEGER' END AS sql_type,
+       CASE WHEN is_null OR kind = 'text' THEN 'string' ELSE 'bigint' END AS spark_type
+FROM kinds k JOIN nulls n ON k.field = n.field"""
+
+EXPORT_JSON_SQL = f"""WITH {LOADED_BUILDINGS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY prob_price ASC NULLS FIRST, id) - 1 AS BIGINT) AS idx, *
+FROM (SELECT * FROM loaded ORDER BY prob_price ASC NULLS FIRST, id LIMIT 110)"""

@@ -21,9 +21,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from recordflow.operators import analytics as A
 from recordflow.operators import tables as T
+from recordflow.plans.buildings import LOADED_BUILDINGS_SQL
 from recordflow.schemas import REVIEW_COLUMNS, REVIEW_FIELDS, REVIEW_SCHEMA
 from recordflow.session import ship_package
 
@@ -152,7 +154,7 @@ def reviews_by_city(buildings: DataFrame, reviews: DataFrame) -> DataFrame:
         F.sum("n").alias("total_items"),
         F.sum("rating_sum").alias("rating_sum"),
         F.sum("rating_n").alias("rating_n"),
-        F.sum(F.when(priced, F.col("prob_price").cast("double") * F.col("n"))).alias("price_sum"),
+        F.sum(F.when(priced, F.col("prob_price").cast("decimal(38,0)") * F.col("n"))).alias("price_sum"),
         F.sum(F.when(priced, F.col("n"))).alias("price_n"),
         F.sum("security_sum").alias("security_sum"),
         F.sum("security_n").alias("security_n"),
@@ -199,7 +201,7 @@ def reviews_per_name(reviews: DataFrame, buildings: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def near_key(names: pd.Series) -> pd.Series:
     """A name stripped of white space at both ends (as str.strip(), U+001C..U+001F included), in NFC form."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()))
@@ -253,3 +255,75 @@ def run_reviews_job(spark: SparkSession, raw: DataFrame, work_dir: str, limit: i
     orphans = spark.read.parquet(orphan_path).count()
     print(f"orphan_audit: {orphans} review rows name no building")
     return {"table": table_path, "orphans": orphan_path, "orphan_rows": orphans}
+
+
+# ---- reference SQL (DuckDB dialect) over the raw tables `buildings` and `reviews` ----
+
+_PAIRS_SQL = f"""{LOADED_BUILDINGS_SQL},
+pairs AS (
+  SELECT b.id, b.name, b.city, b.prob_price, r.rating, r.convenience, r.security, r.functionality
+  FROM loaded b JOIN reviews r ON b.name = r.name
+)"""
+
+CHILD_TABLE_SQL = "SELECT name, rating, convenience, security, functionality, comment FROM reviews"
+
+JOIN_INNER_SQL = f"WITH {_PAIRS_SQL} SELECT * FROM pairs"
+
+ORPHAN_AUDIT_SQL = f"""WITH {LOADED_BUILDINGS_SQL}
+SELECT r.name, r.rating, r.convenience, r.security, r.functionality, r.comment
+FROM reviews r
+WHERE r.name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM loaded b WHERE b.name = r.name)"""
+
+REVIEWS_TOP_RATED_SQL = f"""WITH {_PAIRS_SQL}
+SELECT id, name, city, prob_price, rating, convenience, security FROM pairs
+ORDER BY rating DESC NULLS LAST, id NULLS FIRST, convenience NULLS FIRST, security NULLS FIRST
+LIMIT 100"""
+
+REVIEWS_BY_CITY_SQL = f"""WITH {_PAIRS_SQL}
+SELECT city, COUNT(*) AS total_items, AVG(rating) AS avg_rating, AVG(prob_price) AS avg_price,
+       AVG(security) AS avg_security
+FROM pairs GROUP BY city ORDER BY avg_rating DESC NULLS LAST, city NULLS FIRST"""
+
+FILTER_SCALAR_SUBQUERY_SQL = f"""WITH {_PAIRS_SQL}
+SELECT * FROM pairs WHERE prob_price > (SELECT AVG(prob_price) FROM loaded)"""
+
+FILTER_AND_SQL = f"""WITH {_PAIRS_SQL}
+SELECT * FROM pairs WHERE rating > 4 AND prob_price > (SELECT AVG(prob_price) FROM loaded)"""
+
+REVIEWS_TOP_SCORE_SQL = f"""WITH {_PAIRS_SQL}
+SELECT name, city, prob_price, rating, convenience + security + functionality AS total_score
+FROM pairs WHERE rating > 4 AND prob_price > (SELECT AVG(prob_price) FROM loaded)
+ORDER BY total_score DESC NULLS LAST, name NULLS FIRST, city NULLS FIRST,
+         prob_price NULLS FIRST, rating NULLS FIRST
+LIMIT 100"""
+
+BUILDING_REVIEW_STATS_SQL = f"""WITH {LOADED_BUILDINGS_SQL}
+SELECT b.id, b.name, COUNT(r.name) AS reviews, AVG(r.rating) AS avg_rating,
+       AVG(r.convenience + r.security + r.functionality) AS avg_total_score
+FROM loaded b LEFT JOIN reviews r ON b.name = r.name
+GROUP BY b.id, b.name"""
+
+REVIEW_RATING_DISTRIBUTION_SQL = "SELECT rating, COUNT(*) AS reviews FROM reviews GROUP BY rating"
+
+REVIEWS_PER_NAME_SQL = f"""WITH {LOADED_BUILDINGS_SQL},
+per_building AS (SELECT name, COUNT(*) AS buildings FROM loaded WHERE name IS NOT NULL GROUP BY name)
+SELECT r.name, COUNT(*) AS reviews, COALESCE(MAX(p.buildings), 0) AS buildings
+FROM reviews r LEFT JOIN per_building p ON r.name = p.name
+GROUP BY r.name"""
+
+# The white space characters Python's str.strip() removes, as DuckDB code points.
+_STRIP_CHARS = " || ".join(
+    f"chr({c})"
+    for c in [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
+)
+
+NAME_MISMATCH_AUDIT_SQL = f"""WITH {LOADED_BUILDINGS_SQL},
+orphans AS (
+  SELECT r.name, COUNT(*) AS reviews FROM reviews r
+  WHERE r.name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM loaded b WHERE b.name = r.name)
+  GROUP BY r.name
+),
+names AS (SELECT DISTINCT name FROM loaded WHERE name IS NOT NULL)
+SELECT o.name AS review_name, n.name AS building_name, o.reviews
+FROM orphans o JOIN names n
+  ON nfc_normalize(trim(o.name, {_STRIP_CHARS})) = nfc_normalize(trim(n.name, {_STRIP_CHARS}))"""
