@@ -11,8 +11,10 @@ def spread(files: DataFrame) -> DataFrame:
     A table of whole files often sits in a few large Parquet row groups, which the
     scan turns into as few tasks; parsing a file is CPU work, so a round-robin
     spread pays for itself.  A scan that already has enough splits is left alone
-    and costs no shuffle.
+    and costs no shuffle.  A streaming input is left as its micro-batches come.
     """
+    if files.isStreaming:
+        return files
     slots = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < slots:
         return files.repartition(slots)
