@@ -284,6 +284,10 @@ SELECT city, COUNT(*) AS total_items, AVG(rating) AS avg_rating, AVG(prob_price)
        AVG(security) AS avg_security
 FROM pairs GROUP BY city ORDER BY avg_rating DESC NULLS LAST, city NULLS FIRST"""
 
+# The running count per city once every review has arrived.
+CITY_REVIEW_COUNTS_SQL = f"""WITH {_PAIRS_SQL}
+SELECT city, COUNT(*) AS total_items FROM pairs GROUP BY city"""
+
 FILTER_SCALAR_SUBQUERY_SQL = f"""WITH {_PAIRS_SQL}
 SELECT * FROM pairs WHERE prob_price > (SELECT AVG(prob_price) FROM loaded)"""
 

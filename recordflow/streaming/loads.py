@@ -30,13 +30,19 @@ from recordflow.schemas import BUILDING_FIELDS, BUILDING_KEY, BUILDING_SCHEMA, R
 BATCH_COLUMN = "load_batch"
 
 
-def arriving_files(spark: SparkSession, source_dir: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the raw records in the Parquet files arriving in source_dir, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+def arriving_files(
+    spark: SparkSession, source_dir: str, schema: StructType, files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of the raw records in the Parquet files arriving in source_dir, oldest first.
+
+    Files may land in subfolders of source_dir.  Without files_per_trigger a
+    trigger takes every file that arrived since the last one, so records that
+    arrived together are loaded together.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def _with_batch(schema: StructType) -> StructType:
@@ -66,7 +72,7 @@ def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuer
 
 def start_buildings_load(
     spark: SparkSession, source_dir: str, raw_schema: StructType, table_path: str, rejects_path: str,
-    checkpoint: str, available_now: bool = True, files_per_trigger: int = 1,
+    checkpoint: str, available_now: bool = True, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Load arriving building records into the keyed table, first record per id winning.
 
@@ -87,7 +93,7 @@ def start_buildings_load(
 
 def start_reviews_append(
     spark: SparkSession, source_dir: str, raw_schema: StructType, table_path: str, checkpoint: str,
-    available_now: bool = True, files_per_trigger: int = 1,
+    available_now: bool = True, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append every arriving review record, repeats kept, exactly once."""
 
@@ -100,7 +106,7 @@ def start_reviews_append(
 
 def start_text_songs_ingest(
     spark: SparkSession, source_dir: str, raw_schema: StructType, songs_path: str, rejects_path: str,
-    checkpoint: str, available_now: bool = True, files_per_trigger: int = 1,
+    checkpoint: str, available_now: bool = True, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Parse and validate arriving song text files; accepted rows and rejects stored per micro-batch."""
 
@@ -115,7 +121,7 @@ def start_text_songs_ingest(
 
 def start_pickle_songs_ingest(
     spark: SparkSession, source_dir: str, raw_schema: StructType, songs_path: str, rejects_path: str,
-    checkpoint: str, available_now: bool = True, files_per_trigger: int = 1,
+    checkpoint: str, available_now: bool = True, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Decode and validate arriving song pickle files; unusable files are quarantined whole."""
 
@@ -148,7 +154,7 @@ def _rewrite_complete(path: str):
 
 def start_city_review_counts(
     spark: SparkSession, source_dir: str, raw_schema: StructType, buildings: DataFrame, counts_path: str,
-    checkpoint: str, available_now: bool = True, files_per_trigger: int = 1,
+    checkpoint: str, available_now: bool = True, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running number of joined (building, review) pairs per building city.
 
@@ -165,7 +171,7 @@ def start_city_review_counts(
 
 def start_orphan_audit(
     spark: SparkSession, source_dir: str, raw_schema: StructType, buildings: DataFrame, audit_path: str,
-    checkpoint: str, available_now: bool = True, files_per_trigger: int = 1,
+    checkpoint: str, available_now: bool = True, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append to audit_path every arriving review whose non-NULL name equals no building name."""
     reviews = R.review_rows(arriving_files(spark, source_dir, raw_schema, files_per_trigger))
@@ -176,7 +182,7 @@ def start_orphan_audit(
 
 def start_song_genre_counts(
     spark: SparkSession, text_dir: str, text_schema: StructType, pickle_dir: str, pickle_schema: StructType,
-    counts_path: str, checkpoint: str, available_now: bool = True, files_per_trigger: int = 1,
+    counts_path: str, checkpoint: str, available_now: bool = True, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running number of accepted songs per exact genre string over both arriving sources."""
     texts = arriving_files(spark, text_dir, text_schema, files_per_trigger)
