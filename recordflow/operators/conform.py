@@ -132,35 +132,43 @@ def type_records(records: DataFrame, spec: list[Field], kinds_col: str | None =
     Without kinds_col every value is text (the text source).  With it, each value
     converts according to its original kind.  NaN becomes NULL after the checks;
     infinities stay.
+
+    Conversion, checks and the first failure are computed in separate
+    projections: each converted value is then evaluated once per record and the
+    generated code of every step stays small.
     """
     m = F.col("fields")
-    values, failures = [], []
-    for f in spec:
-        present = _present(m, f.name)
+    converted = []
+    for i, f in enumerate(spec):
         raw = F.try_element_at(m, F.lit(f.name))
         if kinds_col is None:
-            converted = _from_text(f.kind, raw)
+            value = _from_text(f.kind, raw)
         else:
-            converted = _from_kinded(f.kind, raw, F.try_element_at(F.col(kinds_col), F.lit(f.name)))
-        spark_type = _SPARK_TYPES[f.kind]
+            value = _from_kinded(f.kind, raw, F.try_element_at(F.col(kinds_col), F.lit(f.name)))
+        converted += [_present(m, f.name).alias(f"_p{i}"), value.alias(f"_c{i}")]
+    staged = records.select("path", "rec", *converted)
+
+    values, failures = [], []
+    for i, f in enumerate(spec):
+        present, conv = F.col(f"_p{i}"), F.col(f"_c{i}")
         if f.required:
-            value = F.when(present, converted)
-            error = F.when(~present, F.lit(MISSING)).when(converted.isNull(), F.lit(INVALID))
+            value = F.when(present, conv)
+            error = F.when(~present, F.lit(MISSING)).when(conv.isNull(), F.lit(INVALID))
         else:
-            value = F.when(present, converted).otherwise(F.lit(f.default))
-            error = F.when(present & converted.isNull(), F.lit(INVALID))
-        value = value.cast(spark_type)
+            value = F.when(present, conv).otherwise(F.lit(f.default))
+            error = F.when(present & conv.isNull(), F.lit(INVALID))
+        value = value.cast(_SPARK_TYPES[f.kind])
         if f.kind == "float":
             value = nan_to_null(value)
         values.append(value.alias(f.name))
         failures.append(F.when(error.isNotNull(), F.struct(F.lit(f.name).alias("field"), error.alias("error"))))
-    first_failure = F.coalesce(*failures)
-    return records.select(
+    checked = staged.select("path", "rec", *values, F.coalesce(*failures).alias("_failure"))
+    return checked.select(
         "path",
         "rec",
-        *values,
-        first_failure["field"].alias("field"),
-        first_failure["error"].alias("error"),
+        *[f.name for f in spec],
+        F.col("_failure")["field"].alias("field"),
+        F.col("_failure")["error"].alias("error"),
     )
 
 

@@ -45,29 +45,32 @@ def _pairs_of(piece: Column) -> Column:
 
 
 def _last_wins(pairs: Column) -> Column:
-    """Drop every pair whose key occurs again later, so the last repeat of a key wins."""
-    return F.filter(
-        pairs,
-        lambda p, i: ~F.exists(
-            F.filter(pairs, lambda q, j: j > i),
-            lambda q: q["k"] == p["k"],
-        ),
+    """The map of the pairs where a repeated key keeps its last value.
+
+    Keys are taken once each in first-seen order; the value of a key is read at
+    its last position, found in the reversed key list.
+    """
+    keys = F.transform(pairs, lambda p: p["k"])
+    values = F.transform(pairs, lambda p: p["v"])
+    last_first = F.reverse(keys)
+    n = F.size(keys)
+    unique = F.array_distinct(keys)
+    return F.map_from_arrays(
+        unique, F.transform(unique, lambda k: F.element_at(values, (n + F.lit(1) - F.array_position(last_first, k)).cast("int")))
     )
 
 
 def parse_kv_text(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
-    """One row per record of every file: path, rec and fields (map of key to value)."""
+    """One row per record of every file: path, rec and fields (map of key to value).
+
+    A piece without any key-value line (blank, or only stray text) gives no
+    record, so blank pieces need no separate check.
+    """
     files = spread(files)
     text = F.regexp_replace(F.col(content_col), "\r\n?", "\n")
     pieces = F.split(text, RECORD_SEPARATOR, -1)
-    kept = F.filter(pieces, lambda p: strip_space(p) != F.lit(""))
-    pair_lists = F.transform(kept, lambda p: _last_wins(_pairs_of(p)))
-    records = F.filter(pair_lists, lambda ps: F.size(ps) > 0)
+    pair_lists = F.filter(F.transform(pieces, _pairs_of), lambda ps: F.size(ps) > 0)
     return files.select(
         F.col(path_col).alias("path"),
-        F.posexplode(records).alias("rec", "pairs"),
-    ).select(
-        "path",
-        F.col("rec").cast("bigint").alias("rec"),
-        F.map_from_entries("pairs").alias("fields"),
-    )
+        F.posexplode(F.transform(pair_lists, _last_wins)).alias("rec", "fields"),
+    ).select("path", F.col("rec").cast("bigint").alias("rec"), "fields")
