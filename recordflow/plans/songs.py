@@ -87,25 +87,35 @@ def song_load_summary(
     song_texts: DataFrame, song_pickles: DataFrame, text_checked: DataFrame, decoded: DataFrame,
     pickle_checked: DataFrame,
 ) -> DataFrame:
-    """Per source: files, unusable files, records, accepted and rejected records."""
+    """Per source: files, unusable files, records, accepted and rejected records.
 
-    def counts(checked: DataFrame) -> DataFrame:
-        ok = F.col("error").isNull()
-        return checked.agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count(F.when(ok, 1)).alias("accepted"),
-            F.count(F.when(~ok, 1)).alias("rejected"),
+    Every input contributes one tally row (a file, an unusable file or a
+    record) and one grouped sum adds them up, so the count is one shuffle of
+    partial sums.  A zero row per source keeps both sources in the result.
+    """
+    cols = ["files", "bad_files", "records", "accepted", "rejected"]
+
+    def tally(df: DataFrame, source: str, **flags) -> DataFrame:
+        return df.select(
+            F.lit(source).alias("source"),
+            *[(flags[c] if c in flags else F.lit(0)).cast("bigint").alias(c) for c in cols],
         )
 
-    text = song_texts.agg(F.count(F.lit(1)).alias("files"), F.lit(0).cast("bigint").alias("bad_files"))
-    pickle = song_pickles.agg(F.count(F.lit(1)).alias("files")).crossJoin(
-        decoded.agg(F.count(F.when(F.col("error").isNotNull(), 1)).alias("bad_files"))
-    )
-    cols = ["source", "files", "bad_files", "records", "accepted", "rejected"]
-    return (
-        text.crossJoin(counts(text_checked)).withColumn("source", F.lit("text")).select(*cols)
-        .unionByName(pickle.crossJoin(counts(pickle_checked)).withColumn("source", F.lit("pickle")).select(*cols))
+    def records(checked: DataFrame, source: str) -> DataFrame:
+        ok = F.col("error").isNull()
+        return tally(checked, source, records=F.lit(1), accepted=ok.cast("int"), rejected=(~ok).cast("int"))
+
+    spark = song_texts.sparkSession
+    zeros = spark.createDataFrame([(s, 0, 0, 0, 0, 0) for s in ("text", "pickle")], ["source", *cols])
+    tallies = (
+        zeros.select("source", *[F.col(c).cast("bigint").alias(c) for c in cols])
+        .unionByName(tally(song_texts, "text", files=F.lit(1)))
+        .unionByName(records(text_checked, "text"))
+        .unionByName(tally(song_pickles, "pickle", files=F.lit(1)))
+        .unionByName(tally(decoded.where(F.col("error").isNotNull()), "pickle", bad_files=F.lit(1)))
+        .unionByName(records(pickle_checked, "pickle"))
     )
+    return tallies.groupBy("source").agg(*[F.sum(c).alias(c) for c in cols]).orderBy(F.desc("source"))
 
 
 # ---- reports on the songs table ----
