@@ -225,8 +225,10 @@ def run_songs_job(
 ) -> dict:
     """Parse, decode, validate and merge both sources into work_dir/songs, replacing it.
 
-    Pickle files are decoded once (the only Python step) into work_dir/decoded,
-    which then feeds both the accepted rows and the rejects.  Rejects go to the
+    Pickle files are decoded once (the only Python step) into
+    work_dir/decoded_pickles and text records are parsed and typed once into
+    work_dir/checked_text; each then feeds both the accepted rows and the
+    rejects.  Rejects go to the
     quarantine table work_dir/song_rejects.  Writes the JSON reports
     songs_longest.json and songs_long_fastest.json and prints the tempo summary
     and the genre frequencies.
@@ -236,7 +238,9 @@ def run_songs_job(
     decoded_path = f"{work_dir}/decoded_pickles"
     decoded_pickles(song_pickles).write.mode("overwrite").parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
-    text_checked = checked_text(song_texts)
+    checked_path = f"{work_dir}/checked_text"
+    checked_text(song_texts).write.mode("overwrite").parquet(checked_path)
+    text_checked = spark.read.parquet(checked_path)
     pickle_checked = checked_pickles(decoded)
     songs_path = f"{work_dir}/songs"
     T.replace_table(merged_songs(text_checked, pickle_checked), songs_path, SONG_SCHEMA)
