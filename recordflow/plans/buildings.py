@@ -116,6 +116,38 @@ def infer_schema(raw: DataFrame) -> DataFrame:
     return first.select(F.inline(F.array(*rows)))
 
 
+def building_resend_changes(raw: DataFrame) -> DataFrame:
+    """Per id sent in more than one record: the price the keyed load kept and the latest one.
+
+    The keyed load keeps the first record per id, so a re-send with a new
+    price or view count never reaches the table.  This lists, per re-sent id,
+    the number of distinct records (copies of one record counted once), the
+    kept and the latest price by (received_at, batch, pos), the latest views,
+    and whether the price changed.  One aggregate per id: each task reduces its
+    records per id before the shuffle.
+    """
+    order = [F.col(c) for c in RECORD_ORDER]
+    picked = F.struct(*order, F.col("prob_price"), F.col("views"))
+    per_id = (
+        raw.where(F.col(BUILDING_KEY).isNotNull())
+        .groupBy(BUILDING_KEY)
+        .agg(
+            F.count_distinct("batch", "pos").alias("sends"),
+            F.min(picked).alias("_first"),
+            F.max(picked).alias("_last"),
+        )
+        .where(F.col("sends") > 1)
+    )
+    return per_id.select(
+        BUILDING_KEY,
+        "sends",
+        F.col("_first")["prob_price"].alias("kept_price"),
+        F.col("_last")["prob_price"].alias("latest_price"),
+        F.col("_last")["views"].alias("latest_views"),
+        (~F.col("_first")["prob_price"].eqNullSafe(F.col("_last")["prob_price"])).alias("price_changed"),
+    )
+
+
 # ---- reports on the loaded table ----
 
 
@@ -309,3 +341,24 @@ FROM kinds k JOIN nulls n ON k.field = n.field"""
 EXPORT_JSON_SQL = f"""WITH {LOADED_BUILDINGS_SQL}
 SELECT CAST(row_number() OVER (ORDER BY prob_price ASC NULLS FIRST, id) - 1 AS BIGINT) AS idx, *
 FROM (SELECT * FROM loaded ORDER BY prob_price ASC NULLS FIRST, id LIMIT 110)"""
+
+# Per re-sent id: distinct records, the first and the latest price, and whether they differ.
+BUILDING_RESEND_CHANGES_SQL = """
+WITH r AS (
+  SELECT DISTINCT id, batch, pos, received_at, prob_price, views FROM buildings WHERE id IS NOT NULL
+), ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY id ORDER BY received_at, batch, pos) AS first_rank,
+         row_number() OVER (PARTITION BY id ORDER BY received_at DESC, batch DESC, pos DESC) AS last_rank,
+         COUNT(*) OVER (PARTITION BY id) AS sends
+  FROM r
+)
+SELECT id, sends,
+       MAX(CASE WHEN first_rank = 1 THEN prob_price END) AS kept_price,
+       MAX(CASE WHEN last_rank = 1 THEN prob_price END) AS latest_price,
+       MAX(CASE WHEN last_rank = 1 THEN views END) AS latest_views,
+       MAX(CASE WHEN first_rank = 1 THEN prob_price END)
+         IS DISTINCT FROM MAX(CASE WHEN last_rank = 1 THEN prob_price END) AS price_changed
+FROM ranked WHERE sends > 1
+GROUP BY id, sends
+"""

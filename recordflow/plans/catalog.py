@@ -78,6 +78,10 @@ def ignored_building_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.ignored_building_records(read_input(spark, data_dir, "buildings"))
 
 
+def building_resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.building_resend_changes(read_input(spark, data_dir, "buildings"))
+
+
 def items_cheapest(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.items_cheapest(_buildings(spark, data_dir))
 
@@ -179,6 +183,10 @@ def name_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.name_mismatch_audit(_reviews(spark, data_dir), _buildings(spark, data_dir))
 
 
+def review_comment_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.review_comment_repeats(_reviews(spark, data_dir))
+
+
 def approx_distinct_review_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_distinct_review_names(_reviews(spark, data_dir))
 

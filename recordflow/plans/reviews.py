@@ -224,6 +224,22 @@ def name_mismatch_audit(reviews: DataFrame, buildings: DataFrame) -> DataFrame:
     )
 
 
+def review_comment_repeats(reviews: DataFrame) -> DataFrame:
+    """Comment texts that occur in more than one review row, with how often and for how many names.
+
+    Comments compare byte for byte (leading spaces and a trailing newline
+    included).  reviews counts rows, repeats included; names counts distinct
+    non-NULL building names.  Both are partial aggregates per comment, so a
+    comment repeated across many tasks reaches the shuffle once per task.
+    """
+    return (
+        reviews.where(F.col("comment").isNotNull())
+        .groupBy("comment")
+        .agg(F.count(F.lit(1)).alias("reviews"), F.count_distinct("name").alias("names"))
+        .where(F.col("reviews") > 1)
+    )
+
+
 def approx_distinct_review_names(reviews: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated number of distinct non-NULL review names (HyperLogLog++, merged across tasks)."""
     return reviews.agg(F.approx_count_distinct("name", rsd).alias("distinct_names"))
@@ -331,3 +347,9 @@ names AS (SELECT DISTINCT name FROM loaded WHERE name IS NOT NULL)
 SELECT o.name AS review_name, n.name AS building_name, o.reviews
 FROM orphans o JOIN names n
   ON nfc_normalize(trim(o.name, {_STRIP_CHARS})) = nfc_normalize(trim(n.name, {_STRIP_CHARS}))"""
+
+# Comments that occur in more than one review row.
+REVIEW_COMMENT_REPEATS_SQL = """
+SELECT comment, COUNT(*) AS reviews, COUNT(DISTINCT name) AS names
+FROM reviews WHERE comment IS NOT NULL GROUP BY comment HAVING COUNT(*) > 1
+"""

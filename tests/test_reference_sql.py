@@ -35,6 +35,8 @@ CASES = {
     "review_rating_distribution": R.REVIEW_RATING_DISTRIBUTION_SQL,
     "reviews_per_name": R.REVIEWS_PER_NAME_SQL,
     "name_mismatch_audit": R.NAME_MISMATCH_AUDIT_SQL,
+    "building_resend_changes": B.BUILDING_RESEND_CHANGES_SQL,
+    "review_comment_repeats": R.REVIEW_COMMENT_REPEATS_SQL,
 }
 
 
