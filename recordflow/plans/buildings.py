@@ -27,15 +27,25 @@ RECORD_IDENT = ["batch", "pos"]
 NULL_ID_SCHEMA = "batch string, pos bigint, received_at timestamp, reason string"
 
 
-def building_records(raw: DataFrame) -> DataFrame:
-    """Raw records typed as the table's columns (parking 1, 0 or NULL) plus the order columns."""
-    typed = [F.col(n).cast(t).alias(n) for n, t in BUILDING_COLUMNS]
+def building_records(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Raw records typed as the table's columns (parking 1, 0 or NULL) plus the order columns.
+
+    columns limits the table columns to those listed (the key is always kept).
+    """
+    wanted = set(BUILDING_FIELDS if columns is None else [BUILDING_KEY, *columns])
+    typed = [F.col(n).cast(t).alias(n) for n, t in BUILDING_COLUMNS if n in wanted]
     return raw.select(*typed, *[F.col(c) for c in RECORD_ORDER])
 
 
-def loaded_buildings(raw: DataFrame) -> DataFrame:
-    """The keyed table one load of raw into an empty table gives, as a plan (nothing written)."""
-    return T.first_per_key(building_records(raw), BUILDING_KEY, RECORD_ORDER, BUILDING_FIELDS)
+def loaded_buildings(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The keyed table one load of raw into an empty table gives, as a plan (nothing written).
+
+    With columns, only those columns of the table, in table order: the first
+    record per id is still picked among all records, but the scan reads only
+    the listed columns, the key and the order columns.
+    """
+    kept = [n for n in BUILDING_FIELDS if columns is None or n in columns]
+    return T.first_per_key(building_records(raw, kept), BUILDING_KEY, RECORD_ORDER, kept)
 
 
 def null_id_records(raw: DataFrame) -> DataFrame:

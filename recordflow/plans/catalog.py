@@ -28,8 +28,13 @@ from recordflow.sources.json_report import read_json_report
 DEFAULT_CUTOFF = "2024-07-01 00:00:00"
 
 
-def _buildings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.loaded_buildings(read_input(spark, data_dir, "buildings"))
+def _buildings(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The keyed buildings table as a plan, limited to columns when a report needs only those."""
+    return B.loaded_buildings(read_input(spark, data_dir, "buildings"), columns)
+
+
+# The building columns the pair reports use.
+PAIR_BUILDING_COLUMNS = ["id", "name", "city", "prob_price"]
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +92,11 @@ def items_cheapest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def items_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.items_price_stats(_buildings(spark, data_dir))
+    return B.items_price_stats(_buildings(spark, data_dir, ["prob_price"]))
 
 
 def items_city_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.items_city_frequency(_buildings(spark, data_dir))
+    return B.items_city_frequency(_buildings(spark, data_dir, ["city"]))
 
 
 def items_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +108,11 @@ def filter_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.city_price_summary(_buildings(spark, data_dir))
+    return B.city_price_summary(_buildings(spark, data_dir, ["city", "prob_price"]))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.approx_price_quantiles(_buildings(spark, data_dir))
+    return B.approx_price_quantiles(_buildings(spark, data_dir, ["prob_price"]))
 
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,11 +143,11 @@ def append_rows(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
 
 
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.join_inner(_buildings(spark, data_dir), _reviews(spark, data_dir))
+    return R.join_inner(_buildings(spark, data_dir, PAIR_BUILDING_COLUMNS), _reviews(spark, data_dir))
 
 
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.orphan_audit(_reviews(spark, data_dir), _buildings(spark, data_dir))
+    return R.orphan_audit(_reviews(spark, data_dir), _buildings(spark, data_dir, ["name"]))
 
 
 def reviews_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,16 +155,16 @@ def reviews_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.reviews_by_city(_buildings(spark, data_dir), _reviews(spark, data_dir))
+    return R.reviews_by_city(_buildings(spark, data_dir, PAIR_BUILDING_COLUMNS), _reviews(spark, data_dir))
 
 
 def filter_scalar_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
-    buildings = _buildings(spark, data_dir)
+    buildings = _buildings(spark, data_dir, PAIR_BUILDING_COLUMNS)
     return R.filter_scalar_subquery(R.join_inner(buildings, _reviews(spark, data_dir)), buildings)
 
 
 def filter_and(spark: SparkSession, data_dir: str) -> DataFrame:
-    buildings = _buildings(spark, data_dir)
+    buildings = _buildings(spark, data_dir, PAIR_BUILDING_COLUMNS)
     return R.filter_and(R.join_inner(buildings, _reviews(spark, data_dir)), buildings)
 
 
@@ -168,7 +173,7 @@ def reviews_top_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def building_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.building_review_stats(_buildings(spark, data_dir), _reviews(spark, data_dir))
+    return R.building_review_stats(_buildings(spark, data_dir, ["id", "name"]), _reviews(spark, data_dir))
 
 
 def review_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,11 +181,11 @@ def review_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.reviews_per_name(_reviews(spark, data_dir), _buildings(spark, data_dir))
+    return R.reviews_per_name(_reviews(spark, data_dir), _buildings(spark, data_dir, ["name"]))
 
 
 def name_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.name_mismatch_audit(_reviews(spark, data_dir), _buildings(spark, data_dir))
+    return R.name_mismatch_audit(_reviews(spark, data_dir), _buildings(spark, data_dir, ["name"]))
 
 
 def review_comment_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
