@@ -77,6 +77,7 @@ def _buildings(spark, rows):
 
 
 def _building(id_, price, batch, pos, day):
+    # A made-up building record; only the key, price and arrival fields vary.
     at = T0 + datetime.timedelta(days=day)
     return (id_, "Дом", "ул", "Город", 123456, 5, 2000, True, price, 10, batch, pos, at)
 
