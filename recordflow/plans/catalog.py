@@ -295,5 +295,10 @@ def song_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.song_duplicates(_songs(spark, data_dir))
 
 
+def song_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, _, text_checked, pickle_checked = _song_parts(spark, data_dir)
+    return S.song_source_overlap(text_checked, pickle_checked)
+
+
 def approx_genre_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approx_genre_frequency(_songs(spark, data_dir))

@@ -205,6 +205,24 @@ def song_duplicates(songs: DataFrame) -> DataFrame:
     )
 
 
+def song_source_overlap(text_checked: DataFrame, pickle_checked: DataFrame) -> DataFrame:
+    """Songs accepted from both sources: per (artist, song) present in each, the rows from each.
+
+    The merged table keeps both copies of such a song, so this shows where the two
+    sources overlap.  Artist and title compare byte for byte; a NULL title never
+    matches.  Each side is reduced to one row per (artist, song) before the join,
+    so a much-repeated song costs one row per side.
+    """
+
+    def per_title(checked: DataFrame, name: str) -> DataFrame:
+        rows = C.accepted(checked).where(F.col("artist").isNotNull() & F.col("song").isNotNull())
+        return rows.groupBy("artist", "song").agg(F.count(F.lit(1)).alias(name))
+
+    return per_title(text_checked, "text_rows").join(
+        per_title(pickle_checked, "pickle_rows"), ["artist", "song"], "inner"
+    )
+
+
 def approx_genre_frequency(songs: DataFrame, support: float = 0.001) -> DataFrame:
     """Genres whose share of rows reaches support, with their counts.
 

@@ -114,3 +114,29 @@ def test_two_decimals_half_even(spark):
                                   "max_tempo double, avg_tempo double")
     (row,) = S.songs_tempo_stats_text(stats).collect()
     assert tuple(row) == ("0.12", "2.67", "1.00", None)
+
+
+def test_song_source_overlap(spark):
+    import pickle
+
+    # Made-up song files: one title in both sources (twice in the text file), one in text only,
+    # one in pickle only, and one pickle record rejected for a bad tempo.
+    text = (
+        "artist::A\nsong::s1\nduration_ms::1\nyear::2000\ntempo::1.0\ngenre::pop\n=====\n"
+        "artist::A\nsong::s1\nduration_ms::1\nyear::2000\ntempo::1.0\ngenre::pop\n=====\n"
+        "artist::B\nsong::only text\nduration_ms::1\nyear::2000\ntempo::1.0\ngenre::pop\n=====\n"
+    )
+    base = {"duration_ms": 1, "year": 2000, "tempo": 1.0, "genre": "pop", "acousticness": 0.1,
+            "energy": 0.1, "popularity": 1}
+    records = [
+        {"artist": "A", "song": "s1", **base},
+        {"artist": "C", "song": "only pickle", **base},
+        {**base, "artist": "B", "song": "only text", "tempo": "fast"},
+    ]
+    texts = spark.createDataFrame([("t", text)], "path string, content string")
+    pickles = spark.createDataFrame(
+        [("p", bytearray(pickle.dumps(records, protocol=4)))], "path string, payload binary"
+    )
+    got = S.song_source_overlap(S.checked_text(texts), S.checked_pickles(S.decoded_pickles(pickles)))
+    assert got.columns == ["artist", "song", "text_rows", "pickle_rows"]
+    assert [tuple(r) for r in got.collect()] == [("A", "s1", 2, 1)]
