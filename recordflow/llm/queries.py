@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import chunked_bpe, license_scan, packing, quality_rules, token_files
+from recordflow.llm import (
+    chunked_bpe,
+    license_scan,
+    packing,
+    piecewise_hash,
+    quality_rules,
+    token_files,
+    warc,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +57,15 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = token_files.new_token_folder(spark)
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder)
     return token_files.read_token_files(spark, folder)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, with their likeness."""
+    return piecewise_hash.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every page to archives, makes their records addressable and reads each one back."""
+    folder = warc.new_archive_folder(spark)
+    whole = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(warc.normalise_archives(whole, folder), folder).drop("url")
