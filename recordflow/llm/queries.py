@@ -11,6 +11,7 @@ from recordflow.llm import (
     packing,
     piecewise_hash,
     quality_rules,
+    shingle_join,
     token_files,
     warc,
 )
@@ -69,3 +70,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = warc.new_archive_folder(spark)
     whole = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     return warc.read_archives(warc.normalise_archives(whole, folder), folder).drop("url")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    return shingle_join.link_similar(read_table(spark, data_dir, "documents"))
