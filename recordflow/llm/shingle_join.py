@@ -219,14 +219,33 @@ def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield runs(keys, nodes)
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, folder: str, percent: int) -> DataFrame:
-    """Of the pairs (a, b), those whose sets are similar, counted exactly."""
-    pairs = stored(pairs, f"{folder}/pairs")
-    ids = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), f"{folder}/ids")
+def _sets_of(ids: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """The shingle sets of the documents with these ids (column doc_id)."""
+    ids = stored(ids.distinct(), f"{folder}/ids")
     if ids.count() <= BROADCAST_IDS:  # 16 MB of ids; beyond that Spark joins by shuffling
         ids = F.broadcast(ids)
     sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(list_sets, "doc_id long, shingles array<long>")
-    sets = stored(sets, f"{folder}/sets")
+    return stored(sets, f"{folder}/sets")
+
+
+def _common_shingles(nodes: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """Per node its set size and how many of its shingles any other of the nodes has too."""
+    sets = _sets_of(nodes.select(F.col("node").alias("doc_id")), docs, folder)
+    own = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
+        .groupBy("doc_id").agg(F.count("*").alias("own"))
+    )
+    sizes = sets.groupBy("doc_id").agg(F.max(F.size("shingles")).alias("size"))
+    return sizes.join(own, "doc_id", "left").select(
+        F.col("doc_id").alias("node"), "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")
+    )
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, folder: str, percent: int) -> DataFrame:
+    """Of the pairs (a, b), those whose sets are similar, counted exactly."""
+    pairs = stored(pairs, f"{folder}/pairs")
+    sets = _sets_of(pairs.select("a").union(pairs.select("b")).toDF("doc_id"), docs, folder)
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     counted = pairs.join(side("a"), "a").join(side("b"), "b").select(
@@ -236,25 +255,39 @@ def _similar(pairs: DataFrame, docs: DataFrame, folder: str, percent: int) -> Da
 
 
 def _link_runs(runs: DataFrame, docs: DataFrame, folder: str, percent: int) -> DataFrame:
-    """The components (node, component) of the links between members of the same run."""
+    """The components (node, component) of the links between members of the same run.
+
+    From the second step on, members are weighed by the shingles that others still in question
+    have too.  Only those can be shared, so members with too few of them for any partner in the
+    run leave it, and members with fewest of their own, the most central ones, are pivots first.
+    """
     label = runs.sparkSession.createDataFrame([], "node long, component long")
     tested, links = None, None
     for step in itertools.count():
-        at, n_pivots = f"{folder}/step-{step}", 4**step
+        at, n_pivots = f"{folder}/step-{step}", 8**step
         labelled = runs.join(label, "node", "left").select("run", "node", F.coalesce("component", "node").alias("part"))
         apart = labelled.groupBy("run").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+        members = labelled.join(apart.select("run"), "run")
+        if step:
+            members = stored(members, f"{at}/members")
+            weights = stored(_common_shingles(members.select("node"), docs, f"{at}/weights"), f"{at}/weighed")
+            members = members.join(weights, "node")
+            smallest = members.groupBy("run").agg(F.min("size").alias("smallest"))
+            members = members.join(smallest, "run").where(
+                (100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("smallest"))
+            ).drop("smallest")
+        else:
+            members = members.withColumns({"size": F.lit(0), "common": F.lit(0)})
         # The same pivots in every run they are in, so that runs with like members give the same pairs.
-        order = Window.partitionBy("run").orderBy(F.xxhash64("node"), "node")
-        ranked = labelled.join(apart.select("run"), "run").withColumn("rank", F.row_number().over(order))
-        ranked = stored(ranked, f"{at}/ranked")
+        order = Window.partitionBy("run").orderBy(F.col("size") - F.col("common"), F.xxhash64("node"), "node")
+        ranked = stored(members.withColumn("rank", F.row_number().over(order)), f"{at}/ranked")
         if ranked.isEmpty():
             return label
-        pivots = ranked.where(F.col("rank") <= n_pivots).select(
-            "run", F.col("node").alias("pivot"), F.col("part").alias("pivot_part"), F.col("rank").alias("pivot_rank")
-        )
+        pivots = ranked.where(F.col("rank") <= n_pivots).select("run", *[F.col(c).alias(f"pivot_{c}") for c in ("node", "part", "rank", "size", "common")])
+        enough = (100 + percent) * F.least("common", "pivot_common") >= percent * (F.col("size") + F.col("pivot_size"))
         pairs = (
-            ranked.join(pivots, "run").where("part != pivot_part and rank > pivot_rank")
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+            ranked.join(pivots, "run").where("part != pivot_part and rank > pivot_rank").where(enough)
+            .select(F.least("node", "pivot_node").alias("a"), F.greatest("node", "pivot_node").alias("b")).distinct()
         )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
