@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from recordflow.llm import (
     chunked_bpe,
     license_scan,
+    line_dedup,
     packing,
     piecewise_hash,
     quality_rules,
+    repeated_spans,
     shingle_join,
     token_files,
     warc,
@@ -75,3 +77,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return shingle_join.link_similar(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document the corpus repeats, and a digest of what remains."""
+    found = repeated_spans.remove_repeated(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["size"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of every document repeat an earlier line, and a digest of what remains."""
+    found = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
