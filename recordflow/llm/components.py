@@ -12,6 +12,11 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def sized(df: DataFrame, most: int) -> DataFrame:
+    """df marked for broadcast if it has at most so many rows; else Spark joins it by shuffling."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def connected(edges: DataFrame, folder: str) -> DataFrame:
     """Edges (a, b) between ids become rows (node, component), the smallest id each node reaches.
 

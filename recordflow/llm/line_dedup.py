@@ -19,16 +19,18 @@ moved once, to drop the lines found.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.components import stored
-from recordflow.llm.native import let, words_of
+from recordflow.llm.components import sized, stored
+from recordflow.llm.native import carried, let, words_of
 from recordflow.session import new_work_dir
 
 MIN_WORDS = 3
 MIN_EDIT_WORDS = 8
-BROADCAST_LINES = 1_000_000
+BROADCAST_LINES = 1_000_000  # some 40 MB
 
 
 def _half_keys(words: Column) -> Column:
@@ -95,17 +97,20 @@ def _edited(lines: DataFrame) -> DataFrame:
     return met.where(found).select("line").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per input row: doc_id, n_lines, n_removed and the text without its repeated lines.
 
     A line goes when an earlier one, by id and place, is equal or, from MIN_EDIT_WORDS words on,
     within one word of it.  Lines of fewer than MIN_WORDS words stay.  A NULL text has no lines and
     stays NULL.  Repeated rows are one document and stay alike; rows that share an id must share
-    their text.  A row without an id is left as it is.  Other columns are not read.
+    their text.  A row without an id is left as it is.  Columns named in carry come
+    along in the struct carried; others are not read.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "lines")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), carried(carry))
     split = F.split("text", "\n")
     lines = (
         rows.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(split).alias("line_no", "value"))
@@ -132,9 +137,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.min(F.when(F.col("side") == 2, F.col("same")).otherwise(0)).alias("tail"),
     )
     near = stored(near.select("line", "place.*", "low", "tail"), f"{folder}/near")
-    if near.count() <= BROADCAST_LINES:  # some 40 MB; beyond that Spark joins by shuffling
-        near = F.broadcast(near)
-    candidates = worded.join(near, ["line", "doc_id", "line_no"]).select(
+    candidates = worded.join(sized(near, BROADCAST_LINES), ["line", "doc_id", "line_no"]).select(
         "line", "doc_id", "line_no", "words", "low", (F.size("words") - 1 - F.col("tail")).alias("high")
     )
     edited = stored(_edited(candidates), f"{folder}/edited").withColumn("edited", F.lit(True))
@@ -151,9 +154,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.array_join(F.transform(kept, lambda x: x["value"]), "\n")
     )
     removed = F.size(F.filter("marks", lambda m: m["gone"]))
-    return rows.join(marks, "doc_id", "left").select(
+    found = rows.join(marks, "doc_id", "left").select(
         "doc_id",
         F.coalesce(F.size(split), F.lit(0)).cast("long").alias("n_lines"),
         F.when(F.col("marks").isNull(), F.lit(0)).otherwise(removed).cast("long").alias("n_removed"),
         text.alias("text"),
+        "carried",
     )
+    return found if carry else found.drop("carried")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,3 +24,8 @@ def words_of(text: Column) -> Column:
 def count_char(text: Column, char: str) -> Column:
     """How often a single-byte character occurs."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(char), F.lit("")))
+
+
+def carried(columns: Sequence[str]) -> Column:
+    """Columns to take along unread, in one struct so that their names can't clash with others."""
+    return F.struct(*columns).alias("carried") if columns else F.struct(F.lit(None).alias("none")).alias("carried")

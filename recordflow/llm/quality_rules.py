@@ -15,10 +15,12 @@ rules need neither a shuffle nor Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.native import let, words_of
+from recordflow.llm.native import carried, let, words_of
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -90,25 +92,29 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) >= WINDOW, count).otherwise(F.lit(0))
 
 
-def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per input row: its counts, its verdict and its text without the failing lines.
 
     A NULL or empty text has no words, so it is rejected; its cleaned text is empty.  Rows are
     judged one by one: repeated rows and repeated or NULL ids each keep their own result.
-    Other columns of the input are not read.
+    Columns named in carry come along in the struct carried; others are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), carried(carry))
     lines = F.split("text", "\n")
     measured = rows.select(
         "doc_id",
         "text",
+        "carried",
         words_of(F.col("text")).alias("words"),
         F.filter(lines, lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("worded_lines"),
         F.filter(lines, lambda x: ~line_fails(x)).alias("good_lines"),
     )
     counted = measured.select(
         "doc_id",
+        "carried",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -122,8 +128,9 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
     )
     left = F.size(words_of(F.col("clean_text"))).cast("long")
-    return judged.withColumn("n_words_left", left).withColumn(
+    found = judged.withColumn("n_words_left", left).withColumn(
         "kept",
         ~F.col("base_failed")
         & (100 * (F.col("n_words") - F.col("n_words_left")) <= MAX_LOST_PERCENT * F.col("n_words")),
     )
+    return found if carry else found.drop("carried")

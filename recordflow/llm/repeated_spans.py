@@ -16,7 +16,7 @@ and counted by Spark, with the same result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.components import stored
+from recordflow.llm.native import carried
 from recordflow.llm.piecewise_hash import _by_size
 from recordflow.llm.shingle_sets import mixed
 from recordflow.llm.suffix_intervals import repeated_starts
@@ -230,46 +231,60 @@ def repeated_spans(docs: DataFrame, folder: str, length: int = LENGTH) -> DataFr
     return whole.unionAll(compared).unionAll(counted)
 
 
-def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, text, spans) become (doc_id, n_bytes, removed runs, remaining bytes)."""
+def _keeper(as_text: bool):
     run = pa.struct([("start", pa.int64()), ("size", pa.int64())])
-    types = [pa.int64(), pa.int64(), pa.list_(run), pa.binary()]
-    for batch in batches:
-        rows = []
-        for doc, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-            runs, kept, at = [], [], 0
-            for span in sorted(spans or [], key=lambda s: s["start"]):
-                start, end = span["start"], span["start"] + span["size"]
-                if runs and start <= runs[-1][1]:
-                    runs[-1][1] = max(end, runs[-1][1])
-                else:
-                    runs.append([start, end])
-            for start, end in runs:
-                kept.append(text[at:start])
-                at = end
-            removed = [{"start": a, "size": b - a} for a, b in runs]
-            rows.append((doc, len(text), removed, b"".join([*kept, text[at:]])))
-        columns = list(zip(*rows)) or [()] * 4
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "n_bytes", "removed", "kept"])
-
-
-def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+    types = [pa.int64(), pa.list_(run), pa.string() if as_text else pa.binary()]
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows (doc_id, carried, text, spans) become (doc_id, carried, n_bytes, removed, kept)."""
+        for batch in batches:
+            rows = []
+            for text, spans in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                runs, kept, at = [], [], 0
+                for span in sorted(spans or [], key=lambda s: s["start"]):
+                    start, end = span["start"], span["start"] + span["size"]
+                    if runs and start <= runs[-1][1]:
+                        runs[-1][1] = max(end, runs[-1][1])
+                    else:
+                        runs.append([start, end])
+                for start, end in runs:
+                    kept.append(text[at:start])
+                    at = end
+                left = b"".join([*kept, text[at:]])
+                removed = [{"start": a, "size": b - a} for a, b in runs]
+                rows.append((len(text), removed, left.decode("utf-8", "ignore") if as_text else left))
+            columns = list(zip(*rows)) or [()] * 3
+            made = [pa.array(c, t) for c, t in zip(columns, types)]
+            yield pa.record_batch([*batch.columns[:2], *made], ["doc_id", "carried", "n_bytes", "removed", "kept"])
+
+    return keep
+
+
+def remove_repeated(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
+    as_text: bool = False, carry: Sequence[str] = (),
+) -> DataFrame:
     """One row per input row: doc_id, n_bytes, removed (maximal runs of bytes) and kept (bytes).
 
     A byte goes when a string of length bytes around it also starts anywhere else, in the same
     text or another; all occurrences go, the first included.  A NULL text is empty.  Rows that
     share an id must share their text, and then count as copies of it.  A row without an id is
-    left as it is and compared with nothing.  Other columns are not read.
+    left as it is and compared with nothing.  as_text gives kept as a string, without characters
+    of which only a part is left.  Columns named in carry come along in the struct carried; others
+    are not read.
     """
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_work_dir(spark, "repeated")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"), carried(carry))
     spans = repeated_spans(rows.where("doc_id is not null"), folder, length)
     by_doc = stored(
         spans.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans")),
         f"{folder}/spans",
     )
-    return rows.join(by_doc, "doc_id", "left").select("doc_id", F.encode("text", "utf-8"), "spans").mapInArrow(
-        _keep, "doc_id long, n_bytes long, removed array<struct<start:long,size:long>>, kept binary"
-    )
+    joined = rows.join(by_doc, "doc_id", "left").select("doc_id", "carried", F.encode("text", "utf-8"), "spans")
+    kept = F.lit("") if as_text else F.lit(b"")
+    runs = F.lit(None).cast("array<struct<start:long,size:long>>")
+    schema = joined.select("doc_id", "carried", F.lit(0).cast("long").alias("n_bytes"), runs.alias("removed"), kept.alias("kept")).schema
+    found = joined.mapInArrow(_keeper(as_text), schema)
+    return found if carry else found.drop("carried")

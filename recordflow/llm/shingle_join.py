@@ -29,13 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.components import connected, stored
+from recordflow.llm.components import connected, sized, stored
 from recordflow.llm.piecewise_hash import _by_size
 from recordflow.llm.shingle_sets import mixed, shingle_sets
 from recordflow.session import new_work_dir, ship_package
 
 PERCENT = 80
-BROADCAST_IDS = 2_000_000
+BROADCAST_IDS = 2_000_000  # 16 MB
 LARGE_RUN = 1 << 20
 
 
@@ -222,9 +222,7 @@ def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets_of(ids: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """The shingle sets of the documents with these ids (column doc_id)."""
     ids = stored(ids.distinct(), f"{folder}/ids")
-    if ids.count() <= BROADCAST_IDS:  # 16 MB of ids; beyond that Spark joins by shuffling
-        ids = F.broadcast(ids)
-    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(list_sets, "doc_id long, shingles array<long>")
+    sets = docs.join(sized(ids, BROADCAST_IDS), "doc_id", "left_semi").mapInArrow(list_sets, "doc_id long, shingles array<long>")
     return stored(sets, f"{folder}/sets")
 
 
