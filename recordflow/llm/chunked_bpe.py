@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.word_encoder import default_tokenizer
+from recordflow.llm.word_encoder import default_tokenizer, small_batches
 from recordflow.session import ship_package
 
 CHUNK_BYTES = 128
@@ -132,7 +132,7 @@ def encode_documents(
     tokenizer = tokenizer or default_tokenizer("byte_bpe_50k.json")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.record_batch([batch.column(0), codec_for(tokenizer).encode(batch.column(1))], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.word_encoder import default_tokenizer, encoder_for
+from recordflow.llm.word_encoder import default_tokenizer, encoder_for, small_batches
 from recordflow.session import new_work_dir, ship_package
 
 CAPACITY = 2048
@@ -111,7 +111,7 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen, task = encoder_for(tokenizer), {}, TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, bounds = encoder.encode(batch.column(1))
             rows = []
             for doc, a, b in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):

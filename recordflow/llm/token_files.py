@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.word_encoder import default_tokenizer, encoder_for
+from recordflow.llm.word_encoder import default_tokenizer, encoder_for, small_batches
 from recordflow.session import new_work_dir, ship_package
 
 SEQUENCE = 2048
@@ -108,7 +108,7 @@ def write_token_files(
         task, encoder = TaskContext.get(), encoder_for(tokenizer)
         name = f"shard-{task.partitionId():06d}-{task.taskAttemptId()}"
         writer = ShardWriter(folder, name, encoder.n_ids, sequence)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, bounds = encoder.encode(batch.column(1))
             for i, doc_id in enumerate(batch.column(0).to_pylist()):
                 writer.add(doc_id, np.append(ids[bounds[i] : bounds[i + 1]], np.uint32(end_id)))
