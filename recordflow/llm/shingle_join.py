@@ -258,6 +258,8 @@ def _link_runs(runs: DataFrame, docs: DataFrame, folder: str, percent: int) -> D
     From the second step on, members are weighed by the shingles that others still in question
     have too.  Only those can be shared, so members with too few of them for any partner in the
     run leave it, and members with fewest of their own, the most central ones, are pivots first.
+    Large runs with the same most central member have most others in common too.  They become one
+    run, which keeps every pair of theirs but gives it once.
     """
     label = runs.sparkSession.createDataFrame([], "node long, component long")
     tested, links = None, None
@@ -270,10 +272,14 @@ def _link_runs(runs: DataFrame, docs: DataFrame, folder: str, percent: int) -> D
             members = stored(members, f"{at}/members")
             weights = stored(_common_shingles(members.select("node"), docs, f"{at}/weights"), f"{at}/weighed")
             members = members.join(weights, "node")
-            smallest = members.groupBy("run").agg(F.min("size").alias("smallest"))
-            members = members.join(smallest, "run").where(
+            central = F.min_by("node", F.struct(F.col("size") - F.col("common"), F.xxhash64("node"), "node"))
+            about = members.groupBy("run").agg(
+                F.min("size").alias("smallest"), F.count("*").alias("n"), central.alias("central")
+            )
+            merged = F.when(F.col("n") > n_pivots, F.xxhash64("central")).otherwise(F.col("run"))
+            members = members.join(about, "run").where(
                 (100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("smallest"))
-            ).drop("smallest")
+            ).select(merged.alias("run"), "node", "part", "size", "common").distinct()
         else:
             members = members.withColumns({"size": F.lit(0), "common": F.lit(0)})
         # The same pivots in every run they are in, so that runs with like members give the same pairs.
