@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from fnmatch import fnmatch
+
+import pandas as pd
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from recordflow.session import ship_package
 
 
 def spread(files: DataFrame) -> DataFrame:
@@ -19,3 +26,38 @@ def spread(files: DataFrame) -> DataFrame:
     if files.rdd.getNumPartitions() < slots:
         return files.repartition(slots)
     return files
+
+
+def _open(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI or an absolute path, and the path in it."""
+    if location.startswith("file:") and not location.startswith("file://"):
+        location = location.removeprefix("file:")
+    return fs.FileSystem.from_uri(location)
+
+
+def _read_whole(paths: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in paths:
+        for path in pdf["path"]:
+            files, base = _open(path)
+            with files.open_input_stream(base, compression=None) as source:
+                yield pd.DataFrame({"path": [path], "content": [source.read()]})
+
+
+def read_whole_files(spark: SparkSession, location: str, glob: str = "*") -> DataFrame:
+    """(path, content) of every file under location whose name matches glob.
+
+    Spark's own file readers skip names that start with an underscore or a dot without a word;
+    record files may have such names, so they are listed and read here like any other.  The
+    driver lists names only; each file is read by the task that goes on to decode it.
+    """
+    ship_package(spark)
+    location = location.rstrip("/")
+    files, base = _open(location)
+    found = files.get_file_info(fs.FileSelector(base, recursive=True))
+    names = [
+        (location + f.path.removeprefix(base.rstrip("/")),)
+        for f in found if f.type == fs.FileType.File and fnmatch(f.base_name, glob)
+    ]
+    slots = max(1, min(len(names), 4 * spark.sparkContext.defaultParallelism))
+    paths = spark.createDataFrame(sorted(names), "path string").repartition(slots)
+    return paths.mapInPandas(_read_whole, "path string, content binary")

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -44,14 +44,14 @@ def json_array_text(numbered_report: DataFrame, columns: list[str]) -> DataFrame
     return numbered_report.agg(text.alias("value"))
 
 
-def export_json(report: DataFrame, path: str, order: list[Column]) -> str:
+def export_json(report: DataFrame, path: str, order: list[Column], columns: list[str] | None = None) -> str:
     """Write report, sorted by order, as one JSON array file at path, replacing any older file.
 
-    Returns path.  The file is first written under a fresh sibling folder, then
+    With columns, only those are written; others can still take part in the order.  Returns path.  The file is first written under a fresh sibling folder, then
     moved into place; only that folder, made by this call, is removed.
     """
     spark = report.sparkSession
-    columns = list(report.columns)
+    columns = columns or list(report.columns)
     text = json_array_text(numbered(report, order), columns)
     staging = f"{path}.{uuid.uuid4().hex[:12]}.tmp"
     text.coalesce(1).write.mode("overwrite").text(staging)
@@ -76,7 +76,3 @@ def read_json_report(spark: SparkSession, path: str, schema: StructType) -> Data
         *[F.col("row")[f.name].alias(f.name) for f in schema.fields],
     )
 
-
-def report_schema(report: DataFrame) -> StructType:
-    """The schema a report's JSON file is read back with."""
-    return StructType([StructField(f.name, f.dataType, True) for f in report.schema.fields])

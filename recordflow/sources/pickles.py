@@ -3,8 +3,8 @@
 A payload must decode to a dict (one record) or a list (one record per element).
 Decoding uses an unpickler that refuses every class and global lookup, so a
 payload that names one (a date, a function, anything importable) is rejected as
-a whole file and nothing in it runs.  Truncated or malformed payloads are
-rejected the same way.
+a whole file and nothing in it runs.  Truncated or malformed payloads, and text
+that is not valid Unicode, are rejected the same way.
 
 Each record comes out as two maps keyed by the record's own keys: ``fields``
 holds every value as text and ``kinds`` its original kind (bool, int, float,
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import io
 import pickle
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,6 +30,10 @@ DECODED_SCHEMA = (
 )
 
 
+# Records sent back to Spark at a time; the files of a batch are decoded one by one.
+CHUNK_RECORDS = 5000
+
+
 class _NoGlobals(pickle.Unpickler):
     """An unpickler for plain data only: every class or global lookup fails."""
 
@@ -62,41 +67,54 @@ def _record_maps(record) -> tuple[dict | None, dict | None]:
     return fields, kinds
 
 
+def _check_text(fields: dict | None) -> None:
+    """Raise UnicodeEncodeError for text that no table can store, such as a lone surrogate."""
+    for name, text in (fields or {}).items():
+        name.encode("utf-8")
+        if text is not None:
+            text.encode("utf-8")
+
+
 def decode_payload(payload: bytes) -> tuple[list, str | None]:
-    """The records of one payload, or an empty list and the reason it is unusable."""
+    """The (fields, kinds) of each record of one payload, or no records and why it is unusable."""
+    digits = sys.get_int_max_str_digits()
+    sys.set_int_max_str_digits(0)  # an integer of any length is a value like any other
     try:
         obj = _NoGlobals(io.BytesIO(payload)).load()
+        if not isinstance(obj, (dict, list)):
+            return [], f"decodes to {type(obj).__name__}, not a dict or list"
+        records = [_record_maps(record) for record in (obj if isinstance(obj, list) else [obj])]
+        for fields, _ in records:
+            _check_text(fields)
+        return records, None
+    except UnicodeEncodeError as exc:
+        return [], f"text that is not valid Unicode: {exc.object!a}"
     except Exception as exc:
-        return [], f"{type(exc).__name__}: {exc}"[:500]
-    if isinstance(obj, dict):
-        return [obj], None
-    if isinstance(obj, list):
-        return obj, None
-    return [], f"decodes to {type(obj).__name__}, not a dict or list"
+        return [], f"{type(exc).__name__}: {exc}".encode("utf-8", "backslashreplace").decode()
+    finally:
+        sys.set_int_max_str_digits(digits)
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["path", "rec", "fields", "kinds", "error"]
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=columns, dtype=object)
+        out["rec"] = out["rec"].astype("Int64")
+        return out
+
+    rows = []
     for pdf in batches:
-        out = {"path": [], "rec": [], "fields": [], "kinds": [], "error": []}
         for path, payload in zip(pdf["path"], pdf["payload"]):
             records, error = decode_payload(bytes(payload))
             if error is not None:
-                out["path"].append(path)
-                out["rec"].append(None)
-                out["fields"].append(None)
-                out["kinds"].append(None)
-                out["error"].append(error)
-                continue
-            for rec, record in enumerate(records):
-                fields, kinds = _record_maps(record)
-                out["path"].append(path)
-                out["rec"].append(rec)
-                out["fields"].append(fields)
-                out["kinds"].append(kinds)
-                out["error"].append(None)
-        frame = pd.DataFrame(out)
-        frame["rec"] = frame["rec"].astype("Int64")
-        yield frame
+                rows.append((path, None, None, None, error))
+            for rec, (fields, kinds) in enumerate(records):
+                rows.append((path, rec, fields, kinds, None))
+                if len(rows) >= CHUNK_RECORDS:
+                    yield frame(rows)
+                    rows = []
+    yield frame(rows)
 
 
 def decode_pickle_files(files: DataFrame, path_col: str = "path", payload_col: str = "payload") -> DataFrame:
@@ -110,12 +128,6 @@ def decode_pickle_files(files: DataFrame, path_col: str = "path", payload_col: s
     return pairs.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
-def ingest_pickle(files: DataFrame, path_col: str = "path", payload_col: str = "payload") -> DataFrame:
-    """One row per decoded record: path, rec, fields and kinds; unusable files give none."""
-    decoded = decode_pickle_files(files, path_col, payload_col)
-    return decoded.where(F.col("error").isNull()).drop("error")
-
-
 def rejected_pickle_files(decoded: DataFrame) -> DataFrame:
     """The unusable files of a decode_pickle_files result, with the reason."""
     return decoded.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime
 import pickle
 
+import pandas as pd
 import pytest
 
-from recordflow.sources.msgpack import MalformedPack, decode_pack_files, unpackb
+from recordflow.sources import msgpack, pickles
+from recordflow.sources.msgpack import MalformedPack, decode_pack_files, read_pack_files, unpackb
 from recordflow.sources.pickles import decode_pickle_files
 
 
@@ -88,3 +90,40 @@ def test_truncated_pack_names_file(spark):
     files = spark.createDataFrame([("broken.msgpack", bytearray(PACK[:-3]))], "path string, content binary")
     with pytest.raises(Exception, match="broken.msgpack"):
         decode_pack_files(files).collect()
+
+
+def test_value_of_another_type_names_file(spark):
+    # A made-up pack whose rating is text: [{"rating": "x"}]
+    files = spark.createDataFrame([("odd.msgpack", bytearray(b"\x91\x81\xa6rating\xa1x"))], "path string, content binary")
+    with pytest.raises(Exception, match="odd.msgpack: rating of element 0"):
+        decode_pack_files(files).collect()
+
+
+def test_packs_are_read_whatever_their_name(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    for name in ("_a.msgpack", ".b.msgpack", "sub/c.msgpack", "notes.txt"):
+        (tmp_path / name).write_bytes(PACK)
+    rows = read_pack_files(spark, str(tmp_path)).where("pos = 0").orderBy("batch").collect()
+    assert [r["batch"] for r in rows] == [f"{tmp_path}/{n}" for n in (".b.msgpack", "_a.msgpack", "sub/c.msgpack")]
+
+
+def test_odd_pickle_values_spare_other_files(spark):
+    # Made-up records: an integer of 5000 digits, and half of a surrogate pair.
+    big, half = pickle.dumps({"year": 10**4999}), pickle.dumps([{"artist": "x" * 600 + "\ud800"}])
+    decoded = decode_pickle_files(_pickle_files(spark, [big, half, pickle.dumps({"artist": "A"})]))
+    rows = {r["path"]: r for r in decoded.collect()}
+    assert rows["p0"]["fields"] == {"year": "1" + "0" * 4999} and rows["p0"]["kinds"] == {"year": "int"}
+    assert rows["p2"]["fields"] == {"artist": "A"}
+    (rejected,) = pickles.rejected_pickle_files(decoded).collect()
+    assert rejected["path"] == "p1" and "not valid Unicode" in rejected["reason"]
+    assert "x" * 600 in rejected["reason"]
+
+
+def test_records_leave_in_bounded_chunks():
+    n = pickles.CHUNK_RECORDS
+    files = pd.DataFrame({"path": ["a", "b"], "payload": [pickle.dumps([{"x": 1}] * (n + 1))] * 2})
+    sizes = [len(f) for f in pickles._decode_batches([files])]
+    assert sum(sizes) == 2 * n + 2 and max(sizes) == n
+    pack = b"\xdc" + (n + 1).to_bytes(2, "big") + b"\x80" * (n + 1)
+    sizes = [len(f) for f in msgpack._decode_packs([pd.DataFrame({"path": ["a", "b"], "content": [pack] * 2})])]
+    assert sum(sizes) == 2 * n + 2 and max(sizes) == n
