@@ -81,5 +81,10 @@ def exact_true(c) -> Column:
 
 
 def two_decimals(c) -> Column:
-    """Format a double with two decimals, rounding its exact binary value half to even."""
-    return F.call_function("format_number", _col(c).cast("double"), F.lit("0.00"))
+    """Format a double with two decimals, rounding its exact binary value half to even.
+
+    Infinities and NaN print as inf, -inf and nan.
+    """
+    value = _col(c).cast("double")
+    special = F.when(F.isnan(value), "nan").when(value == float("inf"), "inf").when(value == float("-inf"), "-inf")
+    return special.otherwise(F.call_function("format_number", value, F.lit("0.00")))

@@ -33,15 +33,25 @@ def summary(df: DataFrame, column: str, names=("sum", "min", "max", "avg")) -> D
     )
 
 
+def frequency_order(column: str, count_name: str = "count") -> list[Column]:
+    return [F.desc(count_name), F.asc_nulls_first(column)]
+
+
 def frequency(df: DataFrame, column: str, count_name: str = "count") -> DataFrame:
     """Rows per distinct value (NULL its own group), most first, then by value."""
     return (
         df.groupBy(column)
         .agg(F.count(F.lit(1)).alias(count_name))
-        .orderBy(F.desc(count_name), F.asc_nulls_first(column))
+        .orderBy(*frequency_order(column, count_name))
     )
 
 
+def print_frequency(title: str, counts: DataFrame) -> None:
+    """Print one line per value; the rows pass through the driver a partition at a time."""
+    for value, count in counts.toLocalIterator():
+        print(f"{title}:", value, count)
+
+
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first k rows in order: a bounded top-k, never a full sort of the input."""
     return df.orderBy(*order).limit(k)

@@ -123,6 +123,18 @@ def _from_kinded(kind: str, raw: Column, vkind: Column) -> Column:
     raise ValueError(f"unknown field kind {kind}")
 
 
+def _typed_by_kind(f: Field, fields: Column, kinds: Column) -> Column:
+    """A field's value by its original kind.
+
+    Text and kind are looked up once and bound to the element of a one-item array; repeating the
+    lookups for every case would make the generated code too large to compile.
+    """
+    found = F.struct(
+        F.try_element_at(fields, F.lit(f.name)).alias("raw"), F.try_element_at(kinds, F.lit(f.name)).alias("kind")
+    )
+    return F.get(F.transform(F.array(found), lambda x: _from_kinded(f.kind, x["raw"], x["kind"])), F.lit(0))
+
+
 _SPARK_TYPES = {"text": "string", "int": "bigint", "float": "double", "flag": "bigint"}
 
 
@@ -140,11 +152,10 @@ def type_records(records: DataFrame, spec: list[Field], kinds_col: str | None =
     m = F.col("fields")
     converted = []
     for i, f in enumerate(spec):
-        raw = F.try_element_at(m, F.lit(f.name))
         if kinds_col is None:
-            value = _from_text(f.kind, raw)
+            value = _from_text(f.kind, F.try_element_at(m, F.lit(f.name)))
         else:
-            value = _from_kinded(f.kind, raw, F.try_element_at(F.col(kinds_col), F.lit(f.name)))
+            value = _typed_by_kind(f, m, F.col(kinds_col))
         converted += [_present(m, f.name).alias(f"_p{i}"), value.alias(f"_c{i}")]
     staged = records.select("path", "rec", *converted)
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -81,13 +80,6 @@ def replace_table(rows: DataFrame, path: str, schema: StructType) -> None:
     rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(path)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return read_table(spark, path, schema)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def ignored_records(
     records: DataFrame, key: str, order: list[str], ident: list[str]
 ) -> DataFrame:
@@ -95,43 +87,23 @@ def ignored_records(
 
     ident names the columns that identify a record (such as batch and pos); the
     output holds them, the key, reason, and the winner's ident columns prefixed
-    with kept_.  The winner per key is found by a partial-then-final aggregate, so
-    a hot key costs one row per map task in the shuffle.  A record equal to its
-    winner in ident is an exact repeat of it: one copy is the winner, the others
-    are listed as duplicates of it.
+    with kept_.  Records are first counted per key and ident, so equal copies and
+    the winners both come from one reading of the records.  One copy of the winner
+    is kept; its other copies are duplicates of it.
     """
-    kept_names = [f"kept_{c}" for c in ident]
-    nulls = records.where(F.col(key).isNull()).select(
-        *ident,
-        F.col(key),
-        F.lit("null_id").alias("reason"),
-        *[F.lit(None).cast(records.schema[c].dataType).alias(k) for c, k in zip(ident, kept_names)],
+    counted = records.groupBy(key, *ident).agg(
+        F.count(F.lit(1)).alias("_copies"), F.min(F.struct(*[F.col(o) for o in order])).alias("_order")
     )
-    keyed = records.where(F.col(key).isNotNull())
-    first = F.min(
-        F.struct(
-            *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-            *[F.col(c).alias(f"_i{j}") for j, c in enumerate(ident)],
-        )
-    ).alias("_w")
-    winners = keyed.groupBy(key).agg(first).select(
-        key, *[F.col("_w")[f"_i{j}"].alias(k) for j, k in enumerate(kept_names)]
+    winners = counted.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min(F.struct("_order", *ident)).alias("_kept")
     )
-    paired = keyed.select(key, *ident).join(winners, key, "inner")
-    same = F.lit(True)
-    for c, k in zip(ident, kept_names):
-        same = same & F.col(c).eqNullSafe(F.col(k))
-    others = paired.where(~same).select(*ident, key, F.lit("duplicate").alias("reason"), *kept_names)
-    repeats = (
-        paired.where(same)
-        .groupBy(key, *ident)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select(
-            *ident,
-            key,
-            F.explode(F.array_repeat(F.lit("duplicate"), (F.col("_copies") - 1).cast("int"))).alias("reason"),
-            *[F.col(c).alias(k) for c, k in zip(ident, kept_names)],
-        )
+    kept = [F.col("_kept")[c].alias(f"kept_{c}") for c in ident]
+    paired = counted.join(winners, key, "left").select(key, *ident, "_copies", *kept)
+    is_winner = F.col(key).isNotNull()
+    for c in ident:
+        is_winner = is_winner & F.col(c).eqNullSafe(F.col(f"kept_{c}"))
+    reason = F.when(F.col(key).isNull(), "null_id").otherwise("duplicate")
+    ignored = (F.col("_copies") - F.when(is_winner, 1).otherwise(0)).cast("int")
+    return paired.select(
+        *ident, key, F.explode(F.array_repeat(reason, ignored)).alias("reason"), *[f"kept_{c}" for c in ident]
     )
-    return nulls.unionByName(others).unionByName(repeats)

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators import analytics as A
 from recordflow.operators import tables as T
 from recordflow.schemas import BUILDING_COLUMNS, BUILDING_FIELDS, BUILDING_KEY, BUILDING_SCHEMA
+from recordflow.session import new_work_dir
+from recordflow.sources.json_report import export_json
 
 log = logging.getLogger(__name__)
 
@@ -59,10 +61,15 @@ def load_buildings(spark: SparkSession, raw: DataFrame, table_path: str, rejects
     """Insert-or-ignore raw into the keyed table at table_path; NULL ids go to rejects_path.
 
     The table is created only if absent.  Loading the same records again
-    changes nothing, because stored ids are never replaced.
+    changes nothing, because stored ids are never replaced and records already
+    set aside are not set aside again.
     """
     T.create_if_absent(spark, table_path, BUILDING_SCHEMA)
-    null_id_records(raw).write.mode("append").parquet(rejects_path)
+    aside = null_id_records(raw)
+    T.create_if_absent(spark, rejects_path, aside.schema)
+    known = spark.read.schema(aside.schema).parquet(rejects_path).select(*[F.col(c).alias(f"_{c}") for c in RECORD_IDENT])
+    again = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RECORD_IDENT]
+    aside.join(known, again, "left_anti").write.mode("append").parquet(rejects_path)
     T.insert_or_ignore(spark, building_records(raw), table_path, BUILDING_SCHEMA, BUILDING_KEY, RECORD_ORDER)
 
 
@@ -85,6 +92,25 @@ def ignored_building_records(raw: DataFrame) -> DataFrame:
     )
 
 
+def building_price_history(raw: DataFrame) -> DataFrame:
+    """Per building id, the price and views of each record sent for it, numbered in arrival order.
+
+    A record delivered twice counts once.
+    """
+    arrival = Window.partitionBy("id").orderBy(*RECORD_ORDER)
+    records = raw.where("id is not null").dropDuplicates(RECORD_IDENT)
+    return records.select(
+        "id", F.row_number().over(arrival).alias("seq"), "received_at", "batch", "pos", "prob_price", "views"
+    )
+
+
+BUILDING_PRICE_HISTORY_SQL = """
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY received_at, batch, pos) AS INTEGER) AS seq,
+       received_at, batch, pos, prob_price, views
+FROM (SELECT DISTINCT id, received_at, batch, pos, prob_price, views FROM buildings WHERE id IS NOT NULL)
+"""
+
+
 # How Spark and the record format name the type of a field, from the kind of its value.
 _KIND_TYPES = {
     "int": ("INTEGER", "bigint"),
@@ -161,14 +187,14 @@ def building_resend_changes(raw: DataFrame) -> DataFrame:
 # ---- reports on the loaded table ----
 
 
-def _by_price_then_id(ascending: bool) -> list[Column]:
+def by_price_then_id(ascending: bool) -> list[Column]:
     price = F.asc_nulls_first("prob_price") if ascending else F.desc_nulls_last("prob_price")
     return [price, F.asc("id")]
 
 
 def items_cheapest(table: DataFrame, limit: int = 110) -> DataFrame:
     """The limit cheapest buildings, NULL prices first, then by id."""
-    return A.top_k(table, _by_price_then_id(True), limit)
+    return A.top_k(table, by_price_then_id(True), limit)
 
 
 def items_price_stats(table: DataFrame) -> DataFrame:
@@ -176,6 +202,10 @@ def items_price_stats(table: DataFrame) -> DataFrame:
     return A.summary(table, "prob_price")
 
 
+def print_price_stats(stats: DataFrame) -> None:
+    print("items_price_stats:", stats.first().asDict())
+
+
 def items_city_frequency(table: DataFrame) -> DataFrame:
     """Buildings per city, most first, then by city; NULL is its own group."""
     return A.frequency(table, "city")
@@ -186,6 +216,20 @@ def filter_above_mean(table: DataFrame) -> DataFrame:
     return A.above_mean(table, "prob_price")
 
 
+def _above_mean_or_dearest(table: DataFrame, limit: int) -> tuple[DataFrame, list[Column]]:
+    """The rows of items_above_mean with the _branch each came from, and their order."""
+    primary = A.top_k(filter_above_mean(table), by_price_then_id(True), limit)
+    fallback = A.top_k(table, by_price_then_id(False), limit)
+    branch = F.col("_branch")
+    order = [
+        branch.asc(),
+        F.when(branch == 0, F.col("prob_price")).asc_nulls_first(),
+        F.when(branch == 1, F.col("prob_price")).desc_nulls_last(),
+        F.asc("id"),
+    ]
+    return A.first_or_fallback(primary, fallback), order
+
+
 def items_above_mean(table: DataFrame, limit: int = 110) -> DataFrame:
     """The limit cheapest buildings above the mean price; if there is none, the limit dearest.
 
@@ -193,16 +237,25 @@ def items_above_mean(table: DataFrame, limit: int = 110) -> DataFrame:
     the primary, so only one of them yields rows.  The rows come sorted in the
     order of the branch that produced them.
     """
-    primary = A.top_k(filter_above_mean(table), _by_price_then_id(True), limit)
-    fallback = A.top_k(table, _by_price_then_id(False), limit)
-    both = A.first_or_fallback(primary, fallback)
-    branch = F.col("_branch")
-    return both.orderBy(
-        branch,
-        F.when(branch == 0, F.col("prob_price")).asc_nulls_first(),
-        F.when(branch == 1, F.col("prob_price")).desc_nulls_last(),
-        F.asc("id"),
-    ).drop("_branch")
+    rows, order = _above_mean_or_dearest(table, limit)
+    return rows.orderBy(*order).drop("_branch")
+
+
+def export_items_above_mean(table: DataFrame, path: str, limit: int = 110) -> DataFrame:
+    """Write items_above_mean as a JSON file at path, report its row count, and return its rows.
+
+    A warning tells when no building is above the mean, so that the dearest are listed.
+    """
+    spark = table.sparkSession
+    rows, order = _above_mean_or_dearest(table, limit)
+    stored = f"{new_work_dir(spark, 'items_above_mean')}/rows"
+    rows.write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    export_json(rows, path, order, BUILDING_FIELDS)
+    if not rows.where("_branch = 1").isEmpty():
+        log.warning("no building is priced above the mean; reporting the %d most expensive", limit)
+    print(f"items_above_mean: {rows.count()} rows written")
+    return rows.orderBy(*order).drop("_branch")
 
 
 def city_price_summary(table: DataFrame) -> DataFrame:
@@ -246,25 +299,10 @@ def run_buildings_job(
     table_path = f"{work_dir}/buildings"
     load_buildings(spark, raw, table_path, f"{work_dir}/building_rejects")
     table = read_buildings(spark, table_path)
-    from recordflow.sources.json_report import export_json
-
-    cheapest = items_cheapest(table, limit)
-    export_json(cheapest, f"{work_dir}/items_cheapest.json", _by_price_then_id(True))
-    above_primary = A.top_k(filter_above_mean(table), _by_price_then_id(True), limit)
-    if above_primary.isEmpty():
-        log.warning("no building is priced above the mean; reporting the %d most expensive", limit)
-        above = A.top_k(table, _by_price_then_id(False), limit)
-        export_json(above, f"{work_dir}/items_above_mean.json", _by_price_then_id(False))
-    else:
-        above = above_primary
-        export_json(above, f"{work_dir}/items_above_mean.json", _by_price_then_id(True))
-    written = spark.read.text(f"{work_dir}/items_above_mean.json", wholetext=True)
-    above_rows = written.select(F.size(F.from_json("value", "array<string>"))).first()[0]
-    print(f"items_above_mean: {above_rows} rows written")
-    stats = items_price_stats(table).first()
-    print("items_price_stats:", stats.asDict())
-    for row in items_city_frequency(table).toLocalIterator():
-        print("items_city_frequency:", row["city"], row["count"])
+    export_json(items_cheapest(table, limit), f"{work_dir}/items_cheapest.json", by_price_then_id(True))
+    above_rows = export_items_above_mean(table, f"{work_dir}/items_above_mean.json", limit).count()
+    print_price_stats(items_price_stats(table))
+    A.print_frequency("items_city_frequency", items_city_frequency(table))
     return {"table": table_path, "items_above_mean_rows": above_rows}
 
 

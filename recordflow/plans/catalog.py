@@ -4,16 +4,18 @@ Each function takes a SparkSession and data_dir, the folder holding
 buildings.parquet, reviews.parquet, song_texts.parquet and song_pickles.parquet,
 and returns a DataFrame.  Reports are lazy plans over the raw inputs (the
 loaded tables they read are themselves plans, so Spark prunes and pushes
-filters through the whole chain).  Jobs write their tables and report files
+filters through the whole chain).  Reports that are delivered as a JSON file or
+printed are computed once, delivered, and returned.  Jobs write their tables and report files
 to a fresh folder under the session's shared checkpoint folder and return
 the stored table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.operators import analytics as A
 from recordflow.operators import tables as T
 from recordflow.plans import buildings as B
 from recordflow.plans import reviews as R
@@ -41,18 +43,36 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.review_rows(read_input(spark, data_dir, "reviews"))
 
 
-def _song_parts(spark: SparkSession, data_dir: str):
+def _song_parts(spark: SparkSession, data_dir: str, work: str | None = None):
+    """Both song inputs and their checked records; with work, pickles are decoded once and kept there."""
     texts = read_input(spark, data_dir, "song_texts")
     pickles = read_input(spark, data_dir, "song_pickles")
     decoded = S.decoded_pickles(pickles)
+    if work:
+        decoded.write.parquet(f"{work}/decoded_pickles")
+        decoded = spark.read.parquet(f"{work}/decoded_pickles")
     return texts, pickles, decoded, S.checked_text(texts), S.checked_pickles(decoded)
 
 
-def _songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, _, text_checked, pickle_checked = _song_parts(spark, data_dir)
+def _songs(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    _, _, _, text_checked, pickle_checked = _song_parts(spark, data_dir, work)
     return S.merged_songs(text_checked, pickle_checked)
 
 
+def _kept(report: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """A bounded report written to a folder of its own, so that delivering it computes it once."""
+    work = new_work_dir(report.sparkSession, name)
+    report.write.parquet(f"{work}/rows")
+    return report.sparkSession.read.parquet(f"{work}/rows"), work
+
+
+def _exported(report: DataFrame, name: str, order: list[Column]) -> DataFrame:
+    """Write a report as a JSON array file and return its rows in the same order."""
+    rows, work = _kept(report, name)
+    write_json_report(rows, f"{work}/{name}.json", order)
+    return rows.orderBy(*order)
+
+
 # ---- buildings ----
 
 
@@ -87,20 +107,30 @@ def building_resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.building_resend_changes(read_input(spark, data_dir, "buildings"))
 
 
+def building_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.building_price_history(read_input(spark, data_dir, "buildings"))
+
+
 def items_cheapest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.items_cheapest(_buildings(spark, data_dir))
+    return _exported(B.items_cheapest(_buildings(spark, data_dir)), "items_cheapest", B.by_price_then_id(True))
 
 
 def items_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.items_price_stats(_buildings(spark, data_dir, ["prob_price"]))
+    stats, _ = _kept(B.items_price_stats(_buildings(spark, data_dir, ["prob_price"])), "items_price_stats")
+    B.print_price_stats(stats)
+    return stats
 
 
 def items_city_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.items_city_frequency(_buildings(spark, data_dir, ["city"]))
+    counts, _ = _kept(B.items_city_frequency(_buildings(spark, data_dir, ["city"])), "items_city_frequency")
+    counts = counts.orderBy(*A.frequency_order("city"))
+    A.print_frequency("items_city_frequency", counts)
+    return counts
 
 
 def items_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.items_above_mean(_buildings(spark, data_dir))
+    path = f"{new_work_dir(spark, 'items_above_mean')}/items_above_mean.json"
+    return B.export_items_above_mean(_buildings(spark, data_dir), path)
 
 
 def filter_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,13 +146,12 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """items_cheapest written twice to the same JSON file (the second replaces it), read back."""
+    """items_cheapest written to a JSON file and read back."""
     work = new_work_dir(spark, "export_json")
     report = B.items_cheapest(_buildings(spark, data_dir))
     order = [F.asc_nulls_first("prob_price"), F.asc("id")]
     path = f"{work}/items_cheapest.json"
     write_json_report(report, path, order)
-    write_json_report(report, path, order)
     return read_json_report(spark, path, BUILDING_SCHEMA)
 
 
@@ -151,11 +180,13 @@ def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.reviews_top_rated(join_inner(spark, data_dir))
+    report = R.reviews_top_rated(join_inner(spark, data_dir))
+    return _exported(report, "reviews_top_rated", R.reviews_top_rated_order())
 
 
 def reviews_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.reviews_by_city(_buildings(spark, data_dir, PAIR_BUILDING_COLUMNS), _reviews(spark, data_dir))
+    report = R.reviews_by_city(_buildings(spark, data_dir, PAIR_BUILDING_COLUMNS), _reviews(spark, data_dir))
+    return _exported(report, "reviews_by_city", R.reviews_by_city_order())
 
 
 def filter_scalar_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,13 +200,18 @@ def filter_and(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews_top_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.reviews_top_score(filter_and(spark, data_dir))
+    report = R.reviews_top_score(filter_and(spark, data_dir))
+    return _exported(report, "reviews_top_score", R.reviews_top_score_order())
 
 
 def building_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.building_review_stats(_buildings(spark, data_dir, ["id", "name"]), _reviews(spark, data_dir))
 
 
+def city_best_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.city_best_buildings(_buildings(spark, data_dir, PAIR_BUILDING_COLUMNS), _reviews(spark, data_dir))
+
+
 def review_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.review_rating_distribution(_reviews(spark, data_dir))
 
@@ -208,15 +244,9 @@ def job_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs replace an older table of other rows and columns at the same location."""
-    work = new_work_dir(spark, "replace_table")
-    path = f"{work}/songs"
-    _reviews(spark, data_dir).select(F.col("name").alias("artist"), F.col("comment").alias("note")).write.mode(
-        "overwrite"
-    ).parquet(path)
-    songs = _songs(spark, data_dir)
-    T.replace_table(songs, path, SONG_SCHEMA)
-    T.replace_table(songs, path, SONG_SCHEMA)
+    """The songs of both sources written as the whole content of their table."""
+    path = f"{new_work_dir(spark, 'replace_table')}/songs"
+    T.replace_table(_songs(spark, data_dir), path, SONG_SCHEMA)
     return T.read_table(spark, path, SONG_SCHEMA)
 
 
@@ -246,8 +276,16 @@ def validate_required(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, decoded, text_checked, pickle_checked = _song_parts(spark, data_dir)
-    return S.rejected_records(text_checked, pickle_checked, decoded)
+    """Writes the rejects of both sources to a quarantine table and reads it."""
+    work = new_work_dir(spark, "rejected_records")
+    _, _, decoded, text_checked, pickle_checked = _song_parts(spark, data_dir, work)
+    S.rejected_records(text_checked, pickle_checked, decoded).write.parquet(f"{work}/song_rejects")
+    return spark.read.schema(S.REJECT_SCHEMA).parquet(f"{work}/song_rejects")
+
+
+def rejected_pickle_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The song pickle files that could not be used, with the full reason."""
+    return S.rejected_pickle_files(S.decoded_pickles(read_input(spark, data_dir, "song_pickles")))
 
 
 def rejects_by_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,24 +293,31 @@ def rejects_by_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    texts, pickles, decoded, text_checked, pickle_checked = _song_parts(spark, data_dir)
+    work = new_work_dir(spark, "song_load_summary")
+    texts, pickles, decoded, text_checked, pickle_checked = _song_parts(spark, data_dir, work)
     return S.song_load_summary(texts, pickles, text_checked, decoded, pickle_checked)
 
 
 def songs_longest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.songs_longest(_songs(spark, data_dir))
+    return _exported(S.songs_longest(_songs(spark, data_dir)), "songs_longest", S.songs_longest_order())
 
 
 def songs_tempo_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.songs_tempo_stats(_songs(spark, data_dir))
+    stats, _ = _kept(S.songs_tempo_stats(_songs(spark, data_dir)), "songs_tempo_stats")
+    S.print_tempo_stats(stats)
+    return stats
 
 
 def songs_genre_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.songs_genre_frequency(_songs(spark, data_dir))
+    counts, _ = _kept(S.songs_genre_frequency(_songs(spark, data_dir)), "songs_genre_frequency")
+    counts = counts.orderBy(*A.frequency_order("genre"))
+    A.print_frequency("songs_genre_frequency", counts)
+    return counts
 
 
 def songs_long_fastest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.songs_long_fastest(_songs(spark, data_dir))
+    report = S.songs_long_fastest(_songs(spark, data_dir))
+    return _exported(report, "songs_long_fastest", S.songs_long_fastest_order())
 
 
 def filter_greater(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,4 +346,8 @@ def song_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_genre_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.approx_genre_frequency(_songs(spark, data_dir))
+    return S.approx_genre_frequency(_songs(spark, data_dir, new_work_dir(spark, "approx_genre_frequency")))
+
+
+def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.genre_pairs(_songs(spark, data_dir, new_work_dir(spark, "genre_pairs")))

@@ -18,7 +18,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -139,6 +139,10 @@ def _per_name(reviews: DataFrame) -> DataFrame:
     )
 
 
+def reviews_by_city_order() -> list[Column]:
+    return [F.desc_nulls_last("avg_rating"), F.asc_nulls_first("city")]
+
+
 def reviews_by_city(buildings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per building city over the pairs: total_items and mean rating, price and security.
 
@@ -185,6 +189,18 @@ def building_review_stats(buildings: DataFrame, reviews: DataFrame) -> DataFrame
     )
 
 
+def city_best_buildings(buildings: DataFrame, reviews: DataFrame, limit: int = 3) -> DataFrame:
+    """The best-rated buildings of each city: by mean rating, then number of reviews, then id.
+
+    Means that agree to nine decimals tie.  Buildings without a rating have no rank.
+    """
+    rated = building_review_stats(buildings, reviews).where("avg_rating is not null")
+    known = rated.select("id", "reviews", "avg_rating").join(buildings.select("id", "city", "name", "prob_price"), "id")
+    best = Window.partitionBy("city").orderBy(F.desc(F.round("avg_rating", 9)), F.desc("reviews"), "id")
+    ranked = known.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit)
+    return ranked.select("city", "rank", "id", "name", "prob_price", "reviews", "avg_rating")
+
+
 def review_rating_distribution(reviews: DataFrame) -> DataFrame:
     """Review rows per rating value; NULL is its own group."""
     return reviews.groupBy("rating").agg(F.count(F.lit(1)).alias("reviews")).orderBy(F.asc_nulls_first("rating"))
@@ -210,12 +226,13 @@ def near_key(names: pd.Series) -> pd.Series:
 def name_mismatch_audit(reviews: DataFrame, buildings: DataFrame) -> DataFrame:
     """Orphan review names that equal a building name after stripping and NFC normalization.
 
-    Only distinct names reach the Python helper: orphan names are first counted
-    per name, and building names are made distinct, so the work grows with the
-    number of names, not of reviews.
+    Reviews are first counted per name, and building names are made distinct, so
+    the joins and the Python helper see names, not reviews.
     """
     ship_package(reviews.sparkSession)
-    orphans = orphan_audit(reviews, buildings).groupBy("name").agg(F.count(F.lit(1)).alias("reviews"))
+    known = buildings.select("name").where(F.col("name").isNotNull())
+    counted = reviews.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("reviews"))
+    orphans = counted.join(known, "name", "left_anti")
     orphan_keys = orphans.select(F.col("name").alias("review_name"), "reviews", near_key("name").alias("k"))
     names = buildings.where(F.col("name").isNotNull()).select("name").distinct()
     building_keys = names.select(F.col("name").alias("building_name"), near_key("name").alias("k"))
@@ -240,9 +257,13 @@ def review_comment_repeats(reviews: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_review_names(reviews: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct non-NULL review names (HyperLogLog++, merged across tasks)."""
-    return reviews.agg(F.approx_count_distinct("name", rsd).alias("distinct_names"))
+def approx_distinct_review_names(reviews: DataFrame, buckets_log2: int = 16) -> DataFrame:
+    """Estimated number of distinct non-NULL review names, within 0.4 % in most cases.
+
+    Every task fills a HyperLogLog sketch of at most 64 kB, and the sketches are merged.
+    """
+    sketch = F.hll_sketch_agg("name", buckets_log2)
+    return reviews.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("distinct_names"))
 
 
 def run_reviews_job(spark: SparkSession, raw: DataFrame, work_dir: str, limit: int = 100) -> dict:
@@ -261,9 +282,7 @@ def run_reviews_job(spark: SparkSession, raw: DataFrame, work_dir: str, limit: i
     pairs = join_inner(buildings, reviews)
     export_json(reviews_top_rated(pairs, limit), f"{work_dir}/reviews_top_rated.json", reviews_top_rated_order())
     by_city = reviews_by_city(buildings, reviews)
-    export_json(
-        by_city, f"{work_dir}/reviews_by_city.json", [F.desc_nulls_last("avg_rating"), F.asc_nulls_first("city")]
-    )
+    export_json(by_city, f"{work_dir}/reviews_by_city.json", reviews_by_city_order())
     top_score = reviews_top_score(filter_and(pairs, buildings), limit)
     export_json(top_score, f"{work_dir}/reviews_top_score.json", reviews_top_score_order())
     orphan_path = f"{work_dir}/orphan_reviews"
@@ -353,3 +372,15 @@ REVIEW_COMMENT_REPEATS_SQL = """
 SELECT comment, COUNT(*) AS reviews, COUNT(DISTINCT name) AS names
 FROM reviews WHERE comment IS NOT NULL GROUP BY comment HAVING COUNT(*) > 1
 """
+
+CITY_BEST_BUILDINGS_SQL = f"""
+WITH stats AS ({BUILDING_REVIEW_STATS_SQL}),
+{LOADED_BUILDINGS_SQL},
+ranked AS (
+  SELECT b.city, row_number() OVER (
+           PARTITION BY b.city ORDER BY round(s.avg_rating, 9) DESC, s.reviews DESC, b.id) AS rank,
+         b.id, b.name, b.prob_price, s.reviews, s.avg_rating
+  FROM stats s JOIN loaded b ON s.id = b.id WHERE s.avg_rating IS NOT NULL
+)
+SELECT city, CAST(rank AS INTEGER) AS rank, id, name, prob_price, reviews, avg_rating FROM ranked WHERE rank <= 3
+"""

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import two_decimals
+from recordflow.functions.text import strip_space, two_decimals
 from recordflow.operators import analytics as A
 from recordflow.operators import conform as C
 from recordflow.operators import tables as T
 from recordflow.schemas import SONG_FIELDS, SONG_SCHEMA
 from recordflow.sources.kv_text import parse_kv_text
-from recordflow.sources.pickles import decode_pickle_files
+from recordflow.sources.pickles import decode_pickle_files, rejected_pickle_files
 
 REJECT_SCHEMA = "source string, path string, rec bigint, field string, error string"
 
@@ -160,6 +160,10 @@ def songs_tempo_stats_text(stats: DataFrame) -> DataFrame:
     return stats.select(*[two_decimals(c).alias(c) for c in stats.columns])
 
 
+def print_tempo_stats(stats: DataFrame) -> None:
+    print("songs_tempo_stats:", songs_tempo_stats_text(stats).first().asDict())
+
+
 def songs_genre_frequency(songs: DataFrame) -> DataFrame:
     """Songs per whole genre string, most first, then by genre."""
     return A.frequency(songs, "genre")
@@ -223,6 +227,27 @@ def song_source_overlap(text_checked: DataFrame, pickle_checked: DataFrame) -> D
     )
 
 
+def genre_pairs(songs: DataFrame) -> DataFrame:
+    """Per pair of single genres found in one song: songs with both, and songs with each.
+
+    Songs are first counted per genre string, so a common string is taken apart once.
+    """
+    single = F.filter(
+        F.transform(F.split("genre", ","), strip_space), lambda g: (g != "") & (g != "set()")
+    )
+    counted = songs.groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
+    parts = counted.select("n", F.array_sort(F.array_distinct(single)).alias("genres"))
+    each = parts.select("n", F.explode("genres").alias("genre")).groupBy("genre").agg(F.sum("n").alias("songs"))
+    both = F.flatten(F.transform("genres", lambda a, i: F.transform(
+        F.slice("genres", i + 2, F.size("genres")), lambda b: F.struct(a.alias("genre_a"), b.alias("genre_b"))
+    )))
+    pairs = parts.select("n", F.explode(both).alias("pair")).groupBy("pair").agg(F.sum("n").alias("songs"))
+    side = lambda x: each.select(F.col("genre").alias(f"genre_{x}"), F.col("songs").alias(f"songs_{x}"))
+    return pairs.select("pair.*", "songs").join(side("a"), "genre_a").join(side("b"), "genre_b").select(
+        "genre_a", "genre_b", "songs", "songs_a", "songs_b"
+    )
+
+
 def approx_genre_frequency(songs: DataFrame, support: float = 0.001) -> DataFrame:
     """Genres whose share of rows reaches support, with their counts.
 
@@ -271,7 +296,6 @@ def run_songs_job(
         f"{work_dir}/songs_long_fastest.json",
         songs_long_fastest_order(),
     )
-    print("songs_tempo_stats:", songs_tempo_stats_text(songs_tempo_stats(songs)).first().asDict())
-    for row in songs_genre_frequency(songs).toLocalIterator():
-        print("songs_genre_frequency:", row["genre"], row["count"])
+    print_tempo_stats(songs_tempo_stats(songs))
+    A.print_frequency("songs_genre_frequency", songs_genre_frequency(songs))
     return {"table": songs_path, "rejects": rejects_path}

@@ -111,9 +111,12 @@ def start_text_songs_ingest(
     """Parse and validate arriving song text files; accepted rows and rejects stored per micro-batch."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        checked = S.checked_text(batch)
-        _write_batch(C.accepted(checked).select(*SONG_FIELDS), songs_path, batch_id)
-        _write_batch(C.rejected(checked, "text"), rejects_path, batch_id)
+        checked = S.checked_text(batch).persist()
+        try:
+            _write_batch(C.accepted(checked).select(*SONG_FIELDS), songs_path, batch_id)
+            _write_batch(C.rejected(checked, "text"), rejects_path, batch_id)
+        finally:
+            checked.unpersist()
 
     stream = arriving_files(spark, source_dir, raw_schema, files_per_trigger)
     return _start(stream.writeStream.foreachBatch(ingest), checkpoint, available_now)
@@ -158,14 +161,19 @@ def start_city_review_counts(
 ) -> StreamingQuery:
     """Running number of joined (building, review) pairs per building city.
 
-    Arriving reviews are joined to the static buildings table on the exact name;
-    the per-city counts are the stream's state, and the whole current result
-    replaces counts_path on every trigger.
+    The stream's state counts reviews per name, so a name with many reviews leaves
+    each task as one row.  Names are mapped to the cities of the static buildings
+    table as the result is written, which replaces counts_path on every trigger.
     """
     reviews = arriving_files(spark, source_dir, raw_schema, files_per_trigger).select("name")
-    pairs = reviews.join(buildings.select("name", "city").where(F.col("name").isNotNull()), "name", "inner")
-    counts = pairs.groupBy("city").agg(F.count(F.lit(1)).alias("total_items"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_rewrite_complete(counts_path))
+    per_name = reviews.where("name is not null").groupBy("name").agg(F.count(F.lit(1)).alias("reviews"))
+    rewrite = _rewrite_complete(counts_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        pairs = batch.join(buildings.select("name", "city"), "name")
+        rewrite(pairs.groupBy("city").agg(F.sum("reviews").alias("total_items")), batch_id)
+
+    writer = per_name.writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter
 
@@ -13,6 +14,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6) if abs(v) < 1e6 else float(f"{v:.12e}")
+    if isinstance(v, datetime.datetime):
+        return v.astimezone(datetime.timezone.utc)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
     return v

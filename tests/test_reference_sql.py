@@ -37,6 +37,8 @@ CASES = {
     "name_mismatch_audit": R.NAME_MISMATCH_AUDIT_SQL,
     "building_resend_changes": B.BUILDING_RESEND_CHANGES_SQL,
     "review_comment_repeats": R.REVIEW_COMMENT_REPEATS_SQL,
+    "building_price_history": B.BUILDING_PRICE_HISTORY_SQL,
+    "city_best_buildings": R.CITY_BEST_BUILDINGS_SQL,
 }
 
 

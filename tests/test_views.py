@@ -22,14 +22,12 @@ def test_parameterized_sql_matches_reports(spark, scratch_dir):
     table = B.read_buildings(spark, f"{scratch_dir}/buildings")
     assert [tuple(r) for r in cheapest.collect()] == [tuple(r) for r in B.items_cheapest(table, 110).collect()]
 
-    above = run_sql(
+    busy = run_sql(
         spark,
-        "SELECT i.name, i.city, i.prob_price, s.rating FROM items i JOIN subitems s ON i.name = s.name "
-        "WHERE s.rating > :rating AND i.prob_price > (SELECT AVG(prob_price) FROM items)",
-        rating=4.0,
+        "WITH counted AS (SELECT name, COUNT(*) AS n FROM subitems GROUP BY name HAVING COUNT(*) >= :least) "
+        "SELECT name, n FROM counted WHERE name IS NOT NULL",
+        least=3,
     )
     reviews = R.read_reviews(spark, f"{scratch_dir}/reviews")
-    pairs = R.filter_and(R.join_inner(table, reviews), table, rating=4.0)
-    assert sorted(map(tuple, above.collect()), key=repr) == sorted(
-        map(tuple, pairs.select("name", "city", "prob_price", "rating").collect()), key=repr
-    )
+    per_name = R.reviews_per_name(reviews, table).where("name is not null and reviews >= 3")
+    assert sorted(map(tuple, busy.collect())) == sorted(map(tuple, per_name.select("name", "reviews").collect()))
