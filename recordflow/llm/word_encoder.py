@@ -6,6 +6,7 @@ ids in order.  Each worker therefore encodes a word once and looks it up afterwa
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import string
@@ -69,22 +70,26 @@ class WordEncoder:
         self.pool = np.zeros(1 << 20, np.uint32)
         self.used = 0
 
-    def _store(self, word: str, ids: np.ndarray) -> None:
+    def _store(self, words: list[str], ids: np.ndarray, bounds: np.ndarray) -> None:
+        """Keep the ids of words, given one after another with where each word's start."""
         end = self.used + len(ids)
         if end > len(self.pool):
             self.pool = np.concatenate([self.pool, np.zeros(max(len(self.pool), len(ids)), np.uint32)])
         self.pool[self.used : end] = ids
-        self.codes[word] = self.used << 28 | len(ids)
+        codes = (self.used + bounds[:-1]) << 28 | np.diff(bounds)
+        self.codes.update(zip(words, codes.tolist(), strict=True))
         self.used = end
 
-    def _ids(self, word: str) -> np.ndarray:
-        code = self.codes[word]
-        start = code >> 28
-        return self.pool[start : start + (code & 0xFFFFFFF)]
+    def _ids(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words one after another, and where each word's start."""
+        lengths = codes & 0xFFFFFFF
+        bounds = np.concatenate([[0], np.cumsum(lengths)])
+        return self.pool[np.repeat((codes >> 28) - bounds[:-1], lengths) + np.arange(bounds[-1])], bounds
 
     def _learn_each(self, words: list[str]) -> None:
-        for word, e in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self._store(word, np.asarray(e.ids, np.uint32))
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        bounds = np.cumsum([0, *map(len, found)])
+        self._store(words, np.fromiter(itertools.chain.from_iterable(found), np.uint32, bounds[-1]), bounds)
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words; those of letters alone are encoded many at a time."""
@@ -93,33 +98,37 @@ class WordEncoder:
         groups = [plain[i : i + _JOINED] for i in range(0, len(plain), _JOINED)]
         joined = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
         for group, e in zip(groups, joined, strict=True):
-            ids = np.asarray(e.ids, np.uint32)
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) != len(group):  # a letter that lower-casing takes apart
+            ids = np.array(e.ids, np.uint32)
+            bounds = np.concatenate([[0], np.flatnonzero(self.ends_word[ids]) + 1])
+            if len(bounds) != len(group) + 1:  # a letter that lower-casing takes apart
                 self._learn_each(group)
-                continue
-            start = 0
-            for word, end in zip(group, ends.tolist(), strict=True):
-                self._store(word, ids[start:end])
-                start = end
+            else:
+                self._store(group, ids, bounds)
 
     def _codes(self, words: list[str]) -> np.ndarray:
         if len(self.codes) > MAX_KNOWN_WORDS:
             self._forget()
         known = self.codes
-        new = [w for w in words if w not in known]
         # A mark after a letter is a token of its own, so "word," needs only "word" and ",".  The
         # letter must stay one in lower case, where some gain a combining mark.
-        cut = {}
-        for w in new:
-            core, tail = (w[:-1], w[-1]) if len(w) > 1 and w[-1] in _TAIL and w[-2].lower().isalpha() else (w, "")
-            cut[w] = (core.translate(_LOWER) if core.isalpha() else core, tail)
-        self._learn([x for x in {part for pair in cut.values() for part in pair} if x not in known])
-        for w, (core, tail) in cut.items():
-            if tail:
-                self._store(w, np.concatenate([self._ids(core), self._ids(tail)]))
-            elif w != core:
-                known[w] = known[core]
+        needed, same, marked = set(), {}, {}
+        for w in words:
+            if w in known:
+                continue
+            core = w[:-1] if w[-1:] in _TAIL and w[-2:-1].lower().isalpha() else w
+            low = core if core.islower() or not core.isalpha() else core.translate(_LOWER)
+            needed.add(low)
+            if core is not w:
+                needed.add(w[-1])
+                marked[w] = low
+            elif low != w:
+                same[w] = low
+        self._learn([x for x in needed if x not in known])
+        for w, low in same.items():
+            known[w] = known[low]
+        parts = np.array([known[x] for w, low in marked.items() for x in (low, w[-1])], np.int64)
+        ids, bounds = self._ids(parts)
+        self._store(list(marked), ids, bounds[::2])
         return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,8 +142,6 @@ class WordEncoder:
             words = words.combine_chunks()
         flat = words.flatten().dictionary_encode()
         codes = self._codes(flat.dictionary.to_pylist())[flat.indices.to_numpy()]
-        lengths = codes & 0xFFFFFFF
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.pool[np.repeat((codes >> 28) - ends[:-1], lengths) + np.arange(ends[-1])]
+        ids, ends = self._ids(codes)
         offsets = words.offsets.to_numpy()
         return ids, ends[offsets - offsets[0]]
