@@ -28,7 +28,6 @@ from recordflow.llm.components import sized, stored
 from recordflow.llm.native import carried, let, words_of
 from recordflow.session import new_work_dir
 
-MIN_WORDS = 3
 MIN_EDIT_WORDS = 8
 BROADCAST_LINES = 1_000_000  # some 40 MB
 
@@ -103,7 +102,7 @@ def drop_repeated_lines(
     """One row per input row: doc_id, n_lines, n_removed and the text without its repeated lines.
 
     A line goes when an earlier one, by id and place, is equal or, from MIN_EDIT_WORDS words on,
-    within one word of it.  Lines of fewer than MIN_WORDS words stay.  A NULL text has no lines and
+    within one word of it.  Lines without a word stay.  A NULL text has no lines and
     stays NULL.  Repeated rows are one document and stay alike; rows that share an id must share
     their text.  A row without an id is left as it is.  Columns named in carry come
     along in the struct carried; others are not read.
@@ -119,7 +118,7 @@ def drop_repeated_lines(
     worded = lines.withColumn("words", words_of(F.col("value")))
     places = stored(
         worded.select(
-            "doc_id", "line_no", "line", (F.size("words") >= MIN_WORDS).alias("counts"),
+            "doc_id", "line_no", "line", (F.size("words") > 0).alias("counts"),
             F.when(F.size("words") >= MIN_EDIT_WORDS, _half_keys(F.col("words"))).alias("halves"),
         ),
         f"{folder}/places",

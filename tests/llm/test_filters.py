@@ -89,7 +89,7 @@ def test_line_dedup_keeps_the_earliest(documents, texts):
         kept, lines = [], text.split("\n")
         for line in lines:
             words = WORD.findall(line)
-            if len(words) < 3:
+            if not words:
                 kept.append(line)
                 continue
             if not any(
@@ -103,6 +103,14 @@ def test_line_dedup_keeps_the_earliest(documents, texts):
     assert found == expected
 
 
+def test_line_dedup_drops_short_copies_and_keeps_blank_lines(spark):
+    chinese = "委员会星期一再次开会并就旧港口的新计划达成一致。"
+    rows = [(1, f"Read more\n\n{chinese}\nHome"), (2, f"{chinese}\n\nRead more\nRead less\nHome\n ")]
+    found = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (found[1].n_removed, found[1].text) == (0, rows[0][1])
+    assert (found[2].n_removed, found[2].text) == (3, "\nRead less\n ")
+
+
 def test_empty_tables_and_repeated_rows(no_documents, repeated_rows):
     for run in (apply_quality_rules, scan_licenses, drop_repeated_lines):
         assert run(no_documents).collect() == []
