@@ -50,8 +50,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the documents and pack them into training sequences."""
-    return packing.pack_documents(docs)
+    """Encode the documents and pack their ids into training sequences."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [
@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table of a folder; returns the packed pieces."""
+    """Apply all stages to the documents table of a folder; returns the packed pieces with their ids."""
     folder = new_work_dir(spark, "pipeline")
     docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:

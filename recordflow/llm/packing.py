@@ -113,16 +113,22 @@ def cut_documents(
         encoder, seen, task = encoder_for(tokenizer), {}, TaskContext.get().partitionId()
         for batch in small_batches(batches):
             ids, bounds = encoder.encode(batch.column(1))
-            rows = []
+            rows, wholes = [], []
             for doc, a, b in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 whole = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
+                if with_ids:
+                    wholes.append(whole)
                 for piece, start in enumerate(range(0, len(whole), capacity)):
                     own = whole[start : start + capacity]
                     rank = seen[len(own)] = seen.get(len(own), -1) + 1
-                    row = (doc, piece, start, len(own), zlib.crc32(own.tobytes()), task, rank)
-                    rows.append(row + (own.tolist(),) * with_ids)
-            columns = list(zip(*rows, strict=True)) or [()] * len(schema)
-            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+                    rows.append((doc, piece, start, len(own), zlib.crc32(own.tobytes()), task, rank))
+            columns = list(zip(*rows, strict=True)) or [()] * 7
+            arrays = [pa.array(c, f.type) for c, f in zip(columns, list(schema)[:7], strict=True)]
+            if with_ids:
+                ends = np.cumsum([0, *columns[3]], dtype=np.int32)
+                values = np.concatenate(wholes or [np.empty(0, "<u4")]).view(np.int32)
+                arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values)))
+            yield pa.record_batch(arrays, schema=schema)
 
     ddl = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, task_rank long"
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(

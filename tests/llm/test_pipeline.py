@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -18,4 +20,6 @@ def test_stages(spark, sf0001, scratch_dir):
         if i < len(corpus_pipeline.STAGES) - 1:
             assert docs.columns == columns
     assert after == before
+    sequences = docs.select("length", F.size("ids").alias("n"), F.element_at("ids", -1).alias("last")).collect()
+    assert all(r.n == r.length for r in sequences) and any(r.last == 0 for r in sequences)
     assert corpus_pipeline.run(spark, sf0001).count() == docs.count()
