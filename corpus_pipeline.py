@@ -37,10 +37,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id."""
+    """Of each group of near duplicates keep the document with the smallest id, once.
+
+    Rows that share an id are one document.  Rows without an id all stay.
+    """
+    folder = new_work_dir(spark, "linked")
     linked = shingle_join.link_similar(docs).where("doc_id != component_id").select("doc_id")
-    linked = stored(linked, f"{new_work_dir(spark, 'linked')}/ids")
-    return docs.join(sized(linked, BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
+    linked = stored(linked, f"{folder}/ids")
+    left = docs.join(sized(linked, BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = stored(repeated, f"{folder}/repeated")
+    if repeated.isEmpty():
+        return left
+    repeated = sized(repeated, BROADCAST_IDS)
+    once = left.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.unionAll(left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
