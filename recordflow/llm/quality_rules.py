@@ -5,7 +5,8 @@ A line fails when it is noise rather than prose:
 - punctuation: many of its words carry runs of symbols or of exclamation marks, or it is
   long and has no sentence punctuation at all;
 - navigation: it is a list of short items between separators such as ``|``;
-- boilerplate: it holds a phrase of site furniture, such as a cookie notice.
+- boilerplate: over a fifth of its words belong to phrases of site furniture, such as a cookie
+  notice.
 
 Failing lines are removed.  A document is rejected when the lines that failed held more
 than the allowed share of its words, when it is too short, or when too many of its words
@@ -31,7 +32,10 @@ SYMBOLS = r"[#*$%&|<>]"
 # Two or more symbols, or two or more exclamation or question marks, in a row.
 NOISE_RUN = r"[#*$%&<>~^=]{2,}|[!?]{2,}"
 SEPARATOR = r" [|>»•·] "
-SENTENCE_MARK = r"[.!?;:,…。！？]"
+# Latin and East Asian marks, then those of Arabic and Urdu, Hindi, Armenian, Ethiopic, Burmese and Khmer.
+SENTENCE_MARK = (
+    r"[.!?;:,…。！？，、；：｡､\u060C\u061B\u061F\u06D4\u0964\u0965\u0589\u1362-\u1368\u104A\u104B\u17D4\u17D5]"
+)
 UNPUNCTUATED_WORDS = 40
 BOILERPLATE = (
     r"(?i)\b(?:all rights reserved|accept (?:all )?cookies|we use cookies|cookie policy"
@@ -46,7 +50,9 @@ def line_fails(line: Column) -> Column:
     noisy = F.regexp_count(line, F.lit(NOISE_RUN)) * 5 > n_words
     menu = F.regexp_count(line, F.lit(SEPARATOR)) * 3 > n_words
     unpunctuated = (n_words >= UNPUNCTUATED_WORDS) & ~line.rlike(SENTENCE_MARK)
-    return noisy | menu | unpunctuated | line.rlike(BOILERPLATE)
+    phrases = F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " ")
+    boilerplate = line.rlike(BOILERPLATE) & (F.size(words_of(phrases)) * 5 > n_words)
+    return noisy | menu | unpunctuated | boilerplate
 
 
 def _covered(positions: Column) -> Column:

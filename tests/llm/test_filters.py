@@ -45,6 +45,24 @@ def test_quality_drops_noise_and_keeps_prose(spark):
     assert not found[2].kept and not found[3].kept
 
 
+def test_quality_judges_boilerplate_by_its_share_of_the_line(spark):
+    article = (
+        "The council voted on Monday to publish a new privacy policy for the harbour, which had none before, and asked "
+        "three experts to explain it to the public in plain words."
+    )
+    notice = "Read our privacy policy and terms of use."
+    rows = [(1, article), (2, f"{notice}\n{article}")]
+    found = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.kept, r.clean_text) for r in found] == [(True, article)] * 2
+
+
+def test_quality_knows_hindi_and_arabic_sentence_marks(spark):
+    words = {"\u0964": "\u0928\u0926\u0940", "\u061F": "\u0646\u0647\u0631", "\u060C": "\u0628\u062D\u0631"}
+    texts = [" ".join(f"{word}{i}" for i in range(45)) + mark for mark, word in words.items()]
+    found = apply_quality_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.kept for r in found)
+
+
 def test_license_phrases(documents, texts):
     found = {r.doc_id: r for r in scan_licenses(documents).collect()}
     assert len(found) == len(texts)
