@@ -1,12 +1,10 @@
-"""License scan: named phrases, and an exact set-similarity join of text blocks with notices.
-
-A block is one line.  A block matches a notice when it holds at least the threshold share of
-the notice's distinct words.  The join follows the usual filters for such a threshold.  Words
-are ordered by how many blocks of the whole corpus hold them, rarest first.  A block with
-enough overlap then shares a word with the notice inside the prefixes of both, so only prefix
-words are joined.  The length filter drops blocks with too few words of any notice, and the
-positional filter drops pairs whose remaining words cannot reach the overlap.  What is left is
-counted exactly.  The notices are a fixed short list, so they are safe to broadcast.
+"""License scan: named phrases, and windows of words that hold most of a known notice.
+
+A notice is found where a window somewhat longer than itself holds at least the threshold share
+of its distinct words and the words that name its license.  Windows run over the whole text, so
+line ends and comment signs inside a notice don't matter.  A window that misses few enough words
+holds one of any larger number of them, so only windows around a few long words of each notice
+are compared.  Everything is a native expression over one row.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.native import count_char
+from recordflow.llm.native import count_char, let
 
 THRESHOLD = 0.8
 
@@ -28,22 +26,28 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Common notices, as words, with the license each one grants.
-NOTICES = {
-    "gpl-2.0": "licensed under the gnu general public license version 2",
-    "gpl-3.0": "licensed under the gnu general public license version 3",
-    "lgpl-3.0": "licensed under the gnu lesser general public license version 3",
-    "apache-2.0": "licensed under the apache license version 2 0",
-    "mit-notice": "released under the mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of "
-                 "this software and associated documentation files",
-    "cc-by-4.0": "licensed under cc by 4 0",
-    "cc-by-sa-4.0": "licensed under cc by sa 4 0",
-    "cc-by-nc-4.0": "licensed under cc by nc 4 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are "
-           "permitted provided that the following conditions are met",
-    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
-}
+GNU_HEADER = "as published by the free software foundation either version"
+
+# Common notices: the license each one grants, its words, and a pattern of those that name the license.
+NOTICES = [
+    ("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license (?:.* )?2"),
+    ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license (?:.* )?3"),
+    ("gpl-2.0", f"under the terms of the gnu general public license {GNU_HEADER} 2", "gnu general public license .*version 2"),
+    ("gpl-3.0", f"under the terms of the gnu general public license {GNU_HEADER} 3", "gnu general public license .*version 3"),
+    ("lgpl-3.0", "licensed under the gnu lesser general public license version 3", "lesser general public license (?:.* )?3"),
+    ("lgpl-3.0", f"under the terms of the gnu lesser general public license {GNU_HEADER} 3",
+     "lesser general public license .*version 3"),
+    ("apache-2.0", "licensed under the apache license version 2 0", "apache (?:.* )?2"),
+    ("mit-notice", "released under the mit license", ""),
+    ("mit-grant", "permission is hereby granted free of charge to any person obtaining a copy of "
+                  "this software and associated documentation files", ""),
+    ("cc-by-4.0", "licensed under cc by 4 0", "cc by (?:version |v )?4"),
+    ("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa (?:version |v )?4"),
+    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc (?:version |v )?4"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are "
+            "permitted provided that the following conditions are met", ""),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla (?:.* )?2"),
+]
 
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -64,14 +68,55 @@ def _phrase_places(spaced: Column, phrase: str) -> Column:
     )
 
 
-def scan_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: number of words, places of the named phrases, and their labels."""
+def _find_notices(words: Column, threshold: float) -> Column:
+    """Label and share of every notice: the largest share of its words in one window, or NULL."""
+    plans = []
+    for label, text, name in NOTICES:
+        own = sorted(set(text.split()), key=lambda w: (-len(w), w))
+        need = math.ceil(threshold * len(own) - 1e-9)
+        span = math.ceil(len(text.split()) / threshold - 1e-9)
+        plans.append((label, own, need, span, own[: len(own) - need + 1], name))
+    anchors = sorted({w for plan in plans for w in plan[4]})
+
+    def share(marks: Column, own: list[str], need: int, span: int, first: list[str], name: str) -> Column:
+        shared = lambda window: F.size(F.array_intersect(window, F.lit(own)))
+        start = lambda mark: F.greatest(mark["at"] - (span - 1), F.lit(0))
+        near = F.filter(
+            marks,
+            lambda m: F.array_contains(F.lit(first), m["word"])
+            & (shared(F.slice(words, start(m) + 1, F.lit(2 * span - 1))) >= need),
+        )
+        named = lambda window: F.concat(F.lit(" "), F.array_join(window, " "), F.lit(" ")).rlike(f" {name} ")
+        counted = lambda window: F.when((shared(window) >= need) & (named(window) if name else F.lit(True)), shared(window))
+        windows = lambda m: F.transform(
+            F.sequence(start(m), m["at"]), lambda at: let(F.slice(words, at + 1, F.lit(span)), counted)
+        )
+        return F.array_max(F.transform(near, lambda m: F.array_max(windows(m)))) / len(own)
+
+    marks = F.array_compact(F.transform(
+        words, lambda w, i: F.when(F.array_contains(F.lit(anchors), w), F.struct(w.alias("word"), i.alias("at")))
+    ))
+    return let(marks, lambda m: F.array(*[
+        F.struct(F.lit(label).alias("label"), share(m, *plan).alias("share")) for label, *plan in plans
+    ]))
+
+
+def scan_licenses(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD
+) -> DataFrame:
+    """One row per input row: phrase places, labels from phrases and notices, and a score.
+
+    The score is the largest share of a notice that one window holds, 0 without a match.  A NULL
+    text counts as empty: no words, no labels.  Rows are scanned one by one, also those that share
+    an id.  Other columns of the input are not read.
+    """
     spaced = _spaced(F.coalesce(F.col(text_col), F.lit("")))
     names = [f"at_{i}" for i in range(len(PHRASES))]
     rows = docs.select(F.col(id_col).alias("doc_id"), spaced.alias("spaced"))
     pieces = rows.select(
         "doc_id",
         F.when(F.trim("spaced") == "", F.lit(0)).otherwise(count_char(F.col("spaced"), " ") - 1).alias("n_words"),
+        let(F.split(F.trim("spaced"), " "), lambda words: _find_notices(words, threshold)).alias("notices"),
         *[_phrase_places(F.col("spaced"), phrase).alias(n) for n, phrase in zip(names, PHRASES, strict=True)],
     )
     firsts, lasts, counts, labels = [], [], [], []
@@ -82,101 +127,25 @@ def scan_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         lasts.append(F.col("n_words") - after - len(phrase.split()))
         counts.append(F.coalesce(F.size(at) - 1, F.lit(0)))
         labels.append(F.when(at.isNotNull(), F.lit(label)))
-    return pieces.select(
+    matches = F.filter("notices", lambda n: n["share"].isNotNull())
+    base = F.array_compact(F.array(*labels))
+    found = pieces.select(
         "doc_id",
         F.col("n_words").cast("long").alias("n_words"),
         sum(counts[1:], counts[0]).cast("long").alias("n_base"),
         F.least(*firsts).cast("long").alias("first_word"),
         F.greatest(*lasts).cast("long").alias("last_word"),
-        F.array_compact(F.array(*labels)).alias("base_labels"),
-    )
-
-
-def match_notices(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD
-) -> DataFrame:
-    """Per document id with a match: labels of the notices found and the largest share found.
-
-    Of several notices in one block, the one with most words in common counts, then the one it
-    holds the larger share of; ties all count.
-    """
-    spark = docs.sparkSession
-    notices = {label: sorted(set(text.split())) for label, text in NOTICES.items()}
-    need = {label: math.ceil(threshold * len(words) - 1e-9) for label, words in notices.items()}
-    vocabulary = sorted({w for words in notices.values() for w in words})
-    blocks = docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("line", "block"),
-    ).select(
-        "doc_id",
-        "line",
-        F.array_intersect(F.split(_spaced(F.col("block")), " "), F.lit(vocabulary)).alias("words"),
-    )
-    held = blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    # One count for each word of the notices: a few dozen rows however large the corpus.
-    found = {r["word"]: r["n"] for r in held.collect()}
-    order = sorted(vocabulary, key=lambda w: (found.get(w, 0), w))
-    rank = {w: i for i, w in enumerate(order)}
-    prefixes = []
-    for label, words in notices.items():
-        ranked = sorted(rank[w] for w in words)
-        prefixes += [
-            (label, ranked, need[label], at, r) for at, r in enumerate(ranked[: len(ranked) - need[label] + 1])
-        ]
-    index = spark.createDataFrame(
-        prefixes, "label string, notice array<int>, need int, notice_at int, rank int"
-    )
-    least = min(need.values())
-    ranks = F.sort_array(
-        F.transform("words", lambda w: (F.array_position(F.lit(order), w) - 1).cast("int"))
-    )
-    candidates = (
-        blocks.where(F.size("words") >= least)
-        .select("doc_id", "line", ranks.alias("ranks"))
-        .select("doc_id", "line", "ranks", F.posexplode("ranks").alias("block_at", "rank"))
-        .join(F.broadcast(index), "rank")
-        .where(F.size("ranks") >= F.col("need"))
-        .where(F.col("block_at") <= F.size("ranks") - F.col("need"))
-        .where(
-            F.least(F.size("notice") - F.col("notice_at"), F.size("ranks") - F.col("block_at")) >= F.col("need")
-        )
+        base.alias("base"),
+        matches.alias("matches"),
     )
-    shared = F.size(F.array_intersect("ranks", "notice"))
-    share = (F.col("shared") / F.col("size")).alias("share")
-    matches = (
-        candidates.select("doc_id", "line", "label", "need", shared.alias("shared"), F.size("notice").alias("size"))
-        .where(F.col("shared") >= F.col("need"))
-        .groupBy("doc_id", "line")
-        .agg(
-            F.max(F.struct("shared", share)).alias("most"),
-            F.collect_set(F.struct("shared", share, "label")).alias("all"),
-        )
-        .select("doc_id", "most", F.explode("all").alias("best"))
-        .where((F.col("best.shared") == F.col("most.shared")) & (F.col("best.share") == F.col("most.share")))
-    )
-    return matches.groupBy("doc_id").agg(
-        F.collect_set("best.label").alias("notice_labels"), F.max("best.share").alias("score")
-    )
-
-
-def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: phrase places, labels from phrases and notices, and a score.
-
-    The score is the largest share of a notice that one block holds, 0 without a match.  A NULL
-    text counts as empty: no words, no labels.  Rows that share an id (or have none) share the
-    notices found in any of them.  Other columns of the input are not read.
-    """
-    phrases = scan_phrases(docs, id_col, text_col)
-    notices = match_notices(docs, id_col, text_col).withColumnRenamed("doc_id", "notice_doc")
-    none = F.array().cast("array<string>")
-    both = F.array_union("base_labels", F.coalesce("notice_labels", none))
-    return phrases.join(notices, F.col("doc_id").eqNullSafe(F.col("notice_doc")), "left").select(
+    both = F.array_union("base", F.transform("matches", lambda n: n["label"]))
+    return found.select(
         "doc_id",
         "n_words",
         "n_base",
         "first_word",
         "last_word",
-        F.array_join(F.array_sort(F.array_distinct("base_labels")), ",").alias("base_labels"),
+        F.array_join(F.array_sort("base"), ",").alias("base_labels"),
         F.array_join(F.array_sort(both), ",").alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"),
+        F.coalesce(F.array_max(F.transform("matches", lambda n: n["share"])), F.lit(0.0)).alias("score"),
     )

@@ -90,6 +90,21 @@ def test_license_notice_takes_the_most_specific(spark):
     assert found[3].labels == "" and found[3].score == 0.0
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    texts = {
+        "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+                     'of this software and associated documentation files (the "Software"), to deal',
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n"
+               "# modification, are permitted provided that the following conditions are met:",
+        "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n"
+                   "License, v. 2.0. If a copy of the MPL was not distributed with this file",
+        "gpl,gpl-3.0": "it under the terms of the GNU General Public License as published by\n"
+                       "the Free Software Foundation, either version 3 of the License, or",
+    }
+    found = scan_licenses(spark.createDataFrame([(t, t) for t in texts.values()], "doc_id string, text string"))
+    assert {r.doc_id: r.labels for r in found.collect()} == {t: labels for labels, t in texts.items()}
+
+
 def within_one_word(a: list[str], b: list[str]) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) <= 1
