@@ -38,7 +38,7 @@ NOTICES = [
     ("lgpl-3.0", f"under the terms of the gnu lesser general public license {GNU_HEADER} 3",
      "lesser general public license .*version 3"),
     ("apache-2.0", "licensed under the apache license version 2 0", "apache (?:.* )?2"),
-    ("mit-notice", "released under the mit license", ""),
+    ("mit-notice", "released under the mit license", "mit"),
     ("mit-grant", "permission is hereby granted free of charge to any person obtaining a copy of "
                   "this software and associated documentation files", ""),
     ("cc-by-4.0", "licensed under cc by 4 0", "cc by (?:version |v )?4"),

@@ -105,6 +105,13 @@ def test_license_notices_wrapped_over_lines(spark):
     assert {r.doc_id: r.labels for r in found.collect()} == {t: labels for labels, t in texts.items()}
 
 
+def test_license_notice_needs_the_name_of_its_license(spark):
+    far = "It was released in May under a new name, and the people of MIT, who had asked for it, later got a driving license."
+    rows = [(1, "Released under the Apache License 2.0"), (2, far), (3, "Released under the terms of the MIT License.")]
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert "mit-notice" not in found[1] and found[2] == "" and found[3] == "mit,mit-notice"
+
+
 def within_one_word(a: list[str], b: list[str]) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) <= 1
