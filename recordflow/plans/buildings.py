@@ -95,12 +95,24 @@ def ignored_building_records(raw: DataFrame) -> DataFrame:
 def building_price_history(raw: DataFrame) -> DataFrame:
     """Per building id, the price and views of each record sent for it, numbered in arrival order.
 
-    A record delivered twice counts once.
+    A record delivered twice counts once.  The records are stored in ranges of (id, arrival order)
+    and numbered within each range, so an id with many records is shared by many tasks.  What
+    its earlier ranges hold is added; only ids that run over the end of a range need that.
     """
-    arrival = Window.partitionBy("id").orderBy(*RECORD_ORDER)
+    spark = raw.sparkSession
+    path = f"{new_work_dir(spark, 'price_history')}/ranges"
     records = raw.where("id is not null").dropDuplicates(RECORD_IDENT)
-    return records.select(
-        "id", F.row_number().over(arrival).alias("seq"), "received_at", "batch", "pos", "prob_price", "views"
+    records = records.select("id", *RECORD_ORDER, "prob_price", "views").repartitionByRange("id", *RECORD_ORDER)
+    records.withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
+    earlier = Window.partitionBy("id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy("id", "_range").count()
+    before = counts.select("id", "_range", F.sum("count").over(earlier).alias("_before")).where("_before is not null")
+    arrival = Window.partitionBy("id", "_range").orderBy(*RECORD_ORDER)
+    numbered = ranged.withColumn("_seq", F.row_number().over(arrival))
+    seq = (F.col("_seq") + F.coalesce("_before", F.lit(0))).cast("int").alias("seq")
+    return numbered.join(F.broadcast(before), ["id", "_range"], "left").select(
+        "id", seq, "received_at", "batch", "pos", "prob_price", "views"
     )
 
 

@@ -121,3 +121,19 @@ def test_genre_pairs(spark):
 def test_infinite_tempo_prints_as_text(spark):
     stats = spark.createDataFrame([(float("inf"), float("-inf"), float("nan"), 1.5)], "a double, b double, c double, d double")
     assert tuple(S.songs_tempo_stats_text(stats).first()) == ("inf", "-inf", "nan", "1.50")
+
+
+def test_price_history_shares_an_id_with_many_records_among_tasks(spark):
+    raw = spark.range(6000).selectExpr(
+        "if(id % 3 = 0, id, 7) as id", "timestamp_seconds(id div 5000) as received_at",
+        "concat('b', id % 2) as batch", "id as pos", "id as prob_price", "id as views",
+    )
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        rows = B.building_price_history(raw.unionAll(raw)).where("id = 7").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(setting)
+    rows.sort(key=lambda r: (r["received_at"], r["batch"], r["pos"]))
+    assert [r["seq"] for r in rows] == list(range(1, 4001))
+    assert len({r["task"] for r in rows}) > 1
