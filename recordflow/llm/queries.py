@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import (
+    centroid_clusters,
     chunked_bpe,
+    filter_audit,
     license_scan,
     line_dedup,
+    one_bit_search,
     packing,
     piecewise_hash,
     quality_rules,
@@ -96,3 +99,23 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """How many lines of every document repeat an earlier line, and a digest of what remains."""
     found = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_lines", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector, with what its cluster and all clusters add up to."""
+    assigned, clusters = centroid_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    clusters = clusters.select("cluster", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each step of every order of five document filters removes, per language."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def neighbouring_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return one_bit_search.nearest_vectors(read_table(spark, data_dir, "embeddings"))
