@@ -1,11 +1,15 @@
 """Byte-level BPE encoding that encodes chunks shared between documents once, and decoding.
 
-A rolling hash over the last bytes proposes cuts, so equal passages are cut alike wherever they
-stand.  A chunk encoded alone can differ from the same bytes inside a text only near its ends.
-Each cut is therefore repaired: the stretch around it is encoded again as a piece of its own,
-grown on both sides until it ends where any encoding of the text must have a token end.  That is
-before a single space between two visible ASCII characters, because no token spans such a place.
-Chunk, stretch and next chunk then agree exactly with the encoding of the whole text.
+A rolling hash over the last bytes cuts texts into chunks, so equal passages are cut alike wherever
+they stand and in whatever script they are written.  Every distinct chunk is encoded once.  A chunk
+encoded alone can differ from the same bytes inside a text only near its ends.  Each join is
+therefore repaired: the stretch around it is encoded too, and must give the same tokens as the two
+chunks where it overlaps them.  Where it doesn't, the cut is given up, and the two chunks
+are encoded as one, until all joins agree.
+
+Agreement proves the result.  How the text is split before bytes are merged depends on no more than
+three characters on either side, and a sequence of tokens is the encoding of its text if each two
+neighbours are the encoding of theirs.
 """
 
 from __future__ import annotations
@@ -21,7 +25,12 @@ from pyspark.sql import functions as F
 from recordflow.llm.word_encoder import default_tokenizer, small_batches
 from recordflow.session import ship_package
 
-CHUNK_BYTES = 128
+# Cuts are at least this far apart; the hash proposes one about as often.
+MIN_CHUNK = 128
+# A stretch reaches between NEAR and FAR bytes into each chunk, and must agree beyond the first SURE.
+SURE, NEAR, FAR = 14, 24, 31
+# Ids are decoded in slices of about so many bytes of text.
+DECODED_BYTES = 4 << 20
 MAX_KNOWN_BYTES = 48 << 20
 # How this family of tokenizers splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,6 +51,42 @@ def _byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Chunk:
+    """The ids of a piece of text and where a stretch over each of its ends meets them.
+
+    head and tail hold the place among the ids, how many bytes lie between it and the end of the
+    chunk, and the ids that a stretch must repeat there.  They are None where no token ends well.
+    """
+
+    __slots__ = ("head", "ids", "tail")
+
+    def __init__(self, piece: bytes, ids: list[int], sizes: list[int]):
+        self.ids, self.head, self.tail = ids, None, None
+        size = len(piece)
+        if size < 2 * FAR:
+            return
+        end = before = after = 0
+        for i, token in enumerate(ids, 1):
+            end += sizes[token]
+            if end <= SURE:
+                after = i
+            elif end > FAR:
+                break
+            elif end >= NEAR and piece[end] >> 6 != 2:
+                self.head = (i, end, ids[after:i])
+                break
+        end = 0
+        for i, token in enumerate(reversed(ids), 1):
+            end += sizes[token]
+            if end <= SURE:
+                before = i
+            elif end > FAR:
+                break
+            elif end >= NEAR and piece[size - end] >> 6 != 2:
+                self.tail = (len(ids) - i, end, ids[len(ids) - i : len(ids) - before])
+                break
+
+
 class ChunkedBpe:
     """Encodes and decodes as tokenizers does with the same byte-level BPE file."""
 
@@ -60,30 +105,68 @@ class ChunkedBpe:
         parts = [texts.get(i, b"") for i in range(max(texts) + 1)]
         self.token_bytes = np.frombuffer(b"".join(parts), np.uint8)
         self.token_ends = np.cumsum([len(p) for p in parts])
-        self.token_sizes = np.array([len(p) for p in parts])
-        self.known: dict[str, np.ndarray] = {}
+        self.sizes = [len(p) for p in parts]
+        self.token_sizes = np.array(self.sizes)
+        self.special = [t.encode() for t in special]
+        self.known: dict[bytes, Chunk] = {}
         self.known_bytes = 0
         self.gear = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
 
-    def _pieces(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Where to cut: the ends of the exact places around every cut the rolling hash proposes."""
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where the rolling hash cuts the texts that lie between bounds."""
         rolling = self.gear[data]
         for step in (1, 2, 4, 8):  # the window doubles up to 16 bytes
             rolling[step:] = rolling[step:] + (rolling[:-step] << np.uint32(step))
-        cuts = np.flatnonzero(rolling >> np.uint32(16) & np.uint32(CHUNK_BYTES - 1) == 0)
-        visible = (data > 32) & (data < 127)
-        exact = np.flatnonzero((data[1:-1] == 32) & visible[:-2] & visible[2:]) + 1
-        after = np.searchsorted(exact, cuts)
-        sides = np.concatenate([after[after > 0] - 1, after[after < len(exact)]])
-        return np.union1d(exact[sides], starts)
-
-    def _ids(self, piece: str) -> np.ndarray:
-        ids = self.known.get(piece)
-        if ids is None:
-            ids = np.array(self.encoding.encode(piece, allowed_special="all"), np.int32)
-            self.known[piece] = ids
-            self.known_bytes += 250 + len(piece) + ids.nbytes
-        return ids
+        cuts = np.flatnonzero(rolling >> np.uint32(16) & np.uint32(MIN_CHUNK - 1) == 0)
+        cuts = cuts[np.diff(cuts, prepend=-MIN_CHUNK) >= MIN_CHUNK]
+        after = np.searchsorted(bounds, cuts, side="right")
+        inside = after < len(bounds)
+        cuts, after = cuts[inside], after[inside]
+        cuts = cuts[(cuts - bounds[after - 1] >= MIN_CHUNK) & (bounds[after] - cuts >= MIN_CHUNK)]
+        for _ in range(3):  # to the start of a character
+            cuts = cuts + (data[cuts] >> 6 == 2)
+        text = data.tobytes()
+        for word in self.special:
+            at = text.find(word)
+            while at >= 0:
+                cuts = cuts[(cuts <= at) | (cuts >= at + len(word))]
+                at = text.find(word, at + len(word))
+        return cuts
+
+    def _chunk(self, piece: bytes) -> Chunk:
+        chunk = self.known.get(piece)
+        if chunk is None:
+            if any(word in piece for word in self.special):
+                ids = self.encoding.encode(piece.decode(), allowed_special="all")
+            else:
+                ids = self.encoding.encode_ordinary(piece.decode())
+            chunk = self.known[piece] = Chunk(piece, ids, self.sizes)
+            self.known_bytes += 500 + len(piece) + 8 * len(ids)
+        return chunk
+
+    def _join(self, text: bytes, cut: int, left: Chunk, right: Chunk) -> list[int] | None:
+        """The ids of the stretch around a cut, or None where they don't agree with the chunks'."""
+        if left.tail is None or right.head is None:
+            return None
+        (_, back, before), (_, ahead, behind) = left.tail, right.head
+        ids = self._chunk(text[cut - back : cut + ahead]).ids
+        agrees = ids[: len(before)] == before and ids[len(ids) - len(behind) :] == behind
+        return ids if agrees and len(ids) >= len(before) + len(behind) else None
+
+    def _text_ids(self, text: bytes, cuts: list[int]) -> list[int]:
+        """The ids of the text between the first and the last cut."""
+        while True:
+            chunks = [self._chunk(text[a:b]) for a, b in zip(cuts, cuts[1:])]
+            joins = [self._join(text, cut, *pair) for cut, pair in zip(cuts[1:], zip(chunks, chunks[1:]))]
+            if None not in joins:
+                break
+            cuts = [cuts[0], *(cut for cut, ids in zip(cuts[1:], joins) if ids is not None), cuts[-1]]
+        ids, skip = [], 0
+        for chunk, joined, after in zip(chunks, joins, chunks[1:]):
+            ids += chunk.ids[skip : chunk.tail[0]]
+            ids += joined
+            skip = after.head[0]
+        return ids + chunks[-1].ids[skip:]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of every text; a NULL text counts as empty."""
@@ -93,16 +176,26 @@ class ChunkedBpe:
             return pa.array([[]] * len(texts), pa.list_(pa.int32()))
         data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
         bounds = bounds - bounds[0]
-        cuts = self._pieces(data, bounds) if len(data) > 2 else np.unique(bounds)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
-        distinct = pieces.dictionary_encode()
         if self.known_bytes > MAX_KNOWN_BYTES:
             self.known, self.known_bytes = {}, 0
-        found = [self._ids(p) for p in distinct.dictionary.to_pylist()]
-        which = distinct.indices.to_numpy()
-        ids = np.concatenate([found[i] for i in which.tolist()])
-        ends = np.concatenate([[0], np.cumsum(np.array([len(f) for f in found])[which])])
-        return pa.ListArray.from_arrays(pa.array(ends[np.searchsorted(cuts, bounds)], pa.int32()), pa.array(ids))
+        starts = np.unique(bounds)
+        cuts = np.union1d(self._cuts(data, starts), starts)
+        text, ids, offsets = data.tobytes(), [], [0]
+        for first, last in zip(np.searchsorted(cuts, bounds[:-1]), np.searchsorted(cuts, bounds[1:])):
+            ids += self._text_ids(text, cuts[first : last + 1].tolist()) if first < last else []
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+
+    def slices(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The rows in parts whose last column, lists of ids, stands for about DECODED_BYTES of text each."""
+        lists = batch.column(batch.num_columns - 1)
+        offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        ids = lists.flatten().to_numpy()
+        sizes = [self.token_sizes[ids[a:b]].sum() for a, b in zip(offsets, offsets[1:])]
+        part = np.cumsum(sizes, dtype=np.int64) // DECODED_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.slice(a, b - a)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of every list of ids; bytes that are no UTF-8 become replacement characters."""
@@ -147,9 +240,11 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None, ids_col:
     rows = encoded.select(*others, F.coalesce(ids_col, F.array().cast("array<int>")).alias("decoded"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_for(tokenizer)
         for batch in batches:
-            text = codec_for(tokenizer).decode(batch.column(batch.num_columns - 1))
-            yield pa.record_batch([*batch.columns[:-1], text], [*others, "decoded"])
+            for part in codec.slices(batch):
+                text = codec.decode(part.column(part.num_columns - 1))
+                yield pa.record_batch([*part.columns[:-1], text], [*others, "decoded"])
 
     schema = encoded.select(*others, F.lit("").alias("decoded")).schema
     return rows.mapInArrow(decode, schema)

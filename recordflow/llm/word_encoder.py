@@ -6,10 +6,12 @@ ids in order.  Each worker therefore encodes a word once and looks it up afterwa
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import os
 import string
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,6 +47,11 @@ def small_batches(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Ite
             yield batch.slice(a, b - a)
 
 
+@functools.cache
+def _stays_letter(char: str) -> bool:
+    return unicodedata.normalize("NFC", char).lower().isalpha()
+
+
 class WordEncoder:
     """Encodes texts as tokenizers does with add_special_tokens=False."""
 
@@ -110,12 +117,12 @@ class WordEncoder:
             self._forget()
         known = self.codes
         # A mark after a letter is a token of its own, so "word," needs only "word" and ",".  The
-        # letter must stay one in lower case, where some gain a combining mark.
+        # letter must stay one in composed form and lower case, where some get a combining mark.
         needed, same, marked = set(), {}, {}
         for w in words:
             if w in known:
                 continue
-            core = w[:-1] if w[-1:] in _TAIL and w[-2:-1].lower().isalpha() else w
+            core = w[:-1] if w[-1:] in _TAIL and _stays_letter(w[-2:-1]) else w
             low = core if core.islower() or not core.isalpha() else core.translate(_LOWER)
             needed.add(low)
             if core is not w:

@@ -8,13 +8,15 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from recordflow.llm.chunked_bpe import decode_documents, encode_documents
+from recordflow.llm import chunked_bpe
+from recordflow.llm.chunked_bpe import ChunkedBpe, codec_for, decode_documents, encode_documents
 from recordflow.llm.packing import pack_documents, plan_sequences
 from recordflow.llm.token_files import read_shard, read_token_files, write_token_files
-from recordflow.llm.word_encoder import default_tokenizer
+from recordflow.llm.word_encoder import default_tokenizer, encoder_for
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +94,60 @@ def test_bpe_round_trip(documents, texts):
     assert decoded == {d: t or "" for d, t in texts.items()}
 
 
+def test_marks_after_every_letter():
+    """Some letters are taken apart before encoding, which ties their accent to the mark that follows."""
+    path = default_tokenizer("word_bpe_49k.json")
+    ideographs = (range(0x3400, 0xD7A4), range(0x17000, 0x1B000), range(0x20000, 0x2F800), range(0x30000, 0x40000))
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha() and not any(c in r for r in ideographs)]
+    letters += [chr(r[0]) for r in ideographs]
+    texts = [" ".join(f"a{c}{mark}" for c in letters[i : i + 500] for mark in ",.;:!?") for i in range(0, len(letters), 500)]
+    ids, bounds = encoder_for(path).encode(pa.array(texts))
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    for text, e, a, b in zip(texts, expected, bounds, bounds[1:]):
+        assert ids[a:b].tolist() == e.ids, text[:3]
+
+
+SCRIPTS = [
+    "the cat's so they'll ", "приветмир ", "一二三的是不了人", "हिन्दीक़ ", "한국어를", "กขฃคฅ", "0123", "é à ü", "'s're'll",
+    " \n\t  \u00a0\u3000", "!?-.'\"", "🏠😀", "aaaa", "====", "<|endoftext|>",
+]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_chunk_joins_agree_in_every_script(seed):
+    """Random text whose words, if any, are longer than chunks or shorter, with repeated passages."""
+    rng = random.Random(seed)
+    path = default_tokenizer("byte_bpe_50k.json")
+    texts = []
+    for _ in range(300):
+        some = rng.sample(SCRIPTS, rng.randint(1, 4))
+        texts.append("".join(rng.choice(rng.choice(some)) if rng.random() < 0.9 else rng.choice(some) for _ in range(rng.choice([50, 900]))))
+    texts += [a + b for a, b in zip(texts, texts[7:])]
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert codec_for(path).encode(pa.array(texts)).to_pylist() == [e.ids for e in expected]
+
+
+def test_passages_are_encoded_once_in_every_script():
+    """A long passage without any space gives no new chunks but those around its ends."""
+    codec = ChunkedBpe(default_tokenizer("byte_bpe_50k.json"))
+    rng = random.Random(3)
+    passage = "".join(rng.choice("一二三的是不了人我在有他这中大来上国") for _ in range(5000))
+    codec.encode(pa.array([passage]))
+    before = len(codec.known)
+    codec.encode(pa.array(["前" + passage, "后面" + passage + "。"]))
+    assert before > 40 and len(codec.known) - before < 12
+
+
+def test_decoding_works_in_bounded_slices(monkeypatch):
+    monkeypatch.setattr(chunked_bpe, "DECODED_BYTES", 100)
+    codec = codec_for(default_tokenizer("byte_bpe_50k.json"))
+    texts = ["word " * n for n in (0, 3, 300, 1, 0, 40)]
+    batch = pa.record_batch([codec.encode(pa.array(texts))], ["ids"])
+    parts = list(codec.slices(batch.slice(1)))
+    assert len(parts) > 1
+    assert [t for p in parts for t in codec.decode(p.column(0)).to_pylist()] == texts[1:]
+
+
 def test_ids_that_are_no_text_decode_like_the_library(spark):
     tokenizer = Tokenizer.from_file(default_tokenizer("byte_bpe_50k.json"))
     ids = tokenizer.encode("東京", add_special_tokens=False).ids[:1]
