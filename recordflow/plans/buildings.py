@@ -57,6 +57,27 @@ def null_id_records(raw: DataFrame) -> DataFrame:
     )
 
 
+def typed_building_records(decoded: DataFrame) -> DataFrame:
+    """Decoded record maps as raw building records, with error naming the first field that can't be typed.
+
+    decoded has batch, rec, received_at, fields and kinds.  Whole numbers and true or false fit the number
+    columns, text the text columns.  Missing keys and None give NULL, and other keys are dropped.
+    """
+    columns, errors = [], []
+    for name, kind in BUILDING_COLUMNS:
+        value, given = (F.try_element_at(m, F.lit(name)) for m in ("fields", "kinds"))
+        if kind == "string":
+            typed = F.when(given == "str", value)
+        else:
+            typed = F.when(given == "int", value.try_cast("bigint")).when(given == "bool", (value == "True").cast("bigint"))
+        columns.append(typed.alias(name))
+        errors.append(F.when(value.isNotNull() & typed.isNull(), F.lit(f"invalid {name}")))
+    not_a_record = F.when(F.col("fields").isNull(), F.lit("not a record"))
+    return decoded.select(
+        *columns, "batch", F.col("rec").alias("pos"), "received_at", F.coalesce(not_a_record, *errors).alias("error")
+    )
+
+
 def load_buildings(spark: SparkSession, raw: DataFrame, table_path: str, rejects_path: str) -> None:
     """Insert-or-ignore raw into the keyed table at table_path; NULL ids go to rejects_path.
 

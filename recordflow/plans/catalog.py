@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from recordflow.operators import analytics as A
 from recordflow.operators import tables as T
 from recordflow.plans import buildings as B
+from recordflow.plans import price_periods as P
 from recordflow.plans import reviews as R
 from recordflow.plans import songs as S
 from recordflow.plans.inputs import read_input
@@ -111,6 +112,10 @@ def building_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.building_price_history(read_input(spark, data_dir, "buildings"))
 
 
+def building_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.building_price_periods(read_input(spark, data_dir, "buildings"), read_input(spark, data_dir, "reviews"))
+
+
 def items_cheapest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported(B.items_cheapest(_buildings(spark, data_dir)), "items_cheapest", B.by_price_then_id(True))
 
@@ -224,6 +229,18 @@ def name_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.name_mismatch_audit(_reviews(spark, data_dir), _buildings(spark, data_dir, ["name"]))
 
 
+def comment_word_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.comment_word_ratings(_reviews(spark, data_dir))
+
+
+def job_review_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads both tables, then repairs the stored reviews' names in a table of their own."""
+    work = new_work_dir(spark, "job_review_repair")
+    B.load_buildings(spark, read_input(spark, data_dir, "buildings"), f"{work}/buildings", f"{work}/rejects")
+    R.append_reviews(spark, read_input(spark, data_dir, "reviews"), f"{work}/reviews")
+    return spark.read.parquet(R.run_repair_job(spark, work))
+
+
 def review_comment_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.review_comment_repeats(_reviews(spark, data_dir))
 
@@ -255,7 +272,11 @@ def ingest_kv_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_pickle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.pickle_records(S.decoded_pickles(read_input(spark, data_dir, "song_pickles")))
+    """Decodes every pickle file once, lists the unusable ones with their reason, and returns the records."""
+    work = new_work_dir(spark, "ingest_pickle")
+    _, _, decoded, _, _ = _song_parts(spark, data_dir, work)
+    S.rejected_pickle_files(decoded).write.parquet(f"{work}/rejected_files")
+    return S.pickle_records(decoded)
 
 
 def conform_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +358,11 @@ def artist_song_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.song_duplicates(_songs(spark, data_dir))
+    return S.song_duplicates(replace_table(spark, data_dir))
+
+
+def song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.song_catalog(replace_table(spark, data_dir))
 
 
 def song_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

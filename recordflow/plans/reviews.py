@@ -241,6 +241,26 @@ def name_mismatch_audit(reviews: DataFrame, buildings: DataFrame) -> DataFrame:
     )
 
 
+def repair_names(reviews: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Every review row with the building name it means, how that was found, and the name as given.
+
+    status is none (no name), exact, or, for names equal to no building's until stripped and in NFC
+    form: repaired (one such building name), ambiguous (several) or orphan (none).  Each distinct
+    name is resolved once, and only names that miss their building are joined back to the reviews.
+    """
+    ship_package(reviews.sparkSession)
+    known = buildings.select("name").where("name is not null").distinct()
+    by_key = known.groupBy(near_key("name").alias("k")).agg(F.min("name").alias("near"), F.count("*").alias("names"))
+    given = reviews.select("name").where("name is not null").distinct()
+    missed = given.join(known, "name", "left_anti").select(F.col("name").alias("given_name"), near_key("name").alias("k"))
+    status = F.when(F.col("names") == 1, "repaired").when(F.col("names") > 1, "ambiguous").otherwise("orphan")
+    found = missed.join(by_key, "k", "left").select("given_name", F.when(F.col("names") == 1, F.col("near")).alias("near"), status.alias("found"))
+    joined = reviews.withColumnRenamed("name", "given_name").join(found, "given_name", "left")
+    others = [c for c in REVIEW_FIELDS if c != "name"]
+    status = F.when(F.col("given_name").isNull(), "none").otherwise(F.coalesce("found", F.lit("exact")))
+    return joined.select(F.coalesce("near", "given_name").alias("name"), "given_name", status.alias("status"), *others)
+
+
 def review_comment_repeats(reviews: DataFrame) -> DataFrame:
     """Comment texts that occur in more than one review row, with how often and for how many names.
 
@@ -257,15 +277,63 @@ def review_comment_repeats(reviews: DataFrame) -> DataFrame:
     )
 
 
+@pandas_udf(StringType())
+def lower_nfc(texts: pd.Series) -> pd.Series:
+    """A text in NFC form and lower case."""
+    return texts.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower())
+
+
+def comment_word_ratings(reviews: DataFrame) -> DataFrame:
+    """Per word of the review comments: the reviews that use it, and their mean rating.
+
+    A word is a letter with the letters and combining marks that follow it, in NFC form and lower
+    case.  Words are added up in every task before they meet, so common words are no burden.
+    """
+    ship_package(reviews.sparkSession)
+    texts = reviews.where("comment is not null").select("rating", lower_nfc("comment").alias("text"))
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)))
+    return texts.select("rating", F.explode(words).alias("word")).groupBy("word").agg(
+        F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating")
+    )
+
+
 def approx_distinct_review_names(reviews: DataFrame, buckets_log2: int = 16) -> DataFrame:
     """Estimated number of distinct non-NULL review names, within 0.4 % in most cases.
 
-    Every task fills a HyperLogLog sketch of at most 64 kB, and the sketches are merged.
+    Every task fills a HyperLogLog sketch of at most 64 kB, and the sketches are merged.  They hold
+    hashes of the names, because a sketch of texts passes over the empty one.
     """
-    sketch = F.hll_sketch_agg("name", buckets_log2)
+    sketch = F.hll_sketch_agg(F.when(F.col("name").isNotNull(), F.xxhash64("name")), buckets_log2)
     return reviews.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("distinct_names"))
 
 
+def export_join_reports(buildings: DataFrame, reviews: DataFrame, folder: str, limit: int = 100) -> None:
+    """Write reviews_top_rated.json, reviews_by_city.json and reviews_top_score.json to folder."""
+    from recordflow.sources.json_report import export_json
+
+    pairs = join_inner(buildings, reviews)
+    export_json(reviews_top_rated(pairs, limit), f"{folder}/reviews_top_rated.json", reviews_top_rated_order())
+    by_city = reviews_by_city(buildings, reviews)
+    export_json(by_city, f"{folder}/reviews_by_city.json", reviews_by_city_order())
+    top_score = reviews_top_score(filter_and(pairs, buildings), limit)
+    export_json(top_score, f"{folder}/reviews_top_score.json", reviews_top_score_order())
+
+
+def run_repair_job(spark: SparkSession, work_dir: str, limit: int = 100) -> str:
+    """Repair the names of the stored reviews in a table of their own and rerun the join reports on it.
+
+    Reads work_dir/reviews and work_dir/buildings, which stay as they are, replaces
+    work_dir/repaired_reviews and writes the reports to work_dir/repaired.  Returns the table's place.
+    """
+    from recordflow.plans.buildings import read_buildings
+
+    buildings = read_buildings(spark, f"{work_dir}/buildings")
+    path = f"{work_dir}/repaired_reviews"
+    repair_names(read_reviews(spark, f"{work_dir}/reviews"), buildings).write.mode("overwrite").parquet(path)
+    export_join_reports(buildings, spark.read.parquet(path), f"{work_dir}/repaired", limit)
+    return path
+
+
 def run_reviews_job(spark: SparkSession, raw: DataFrame, work_dir: str, limit: int = 100) -> dict:
     """Append raw to the child table under work_dir and produce the three join reports.
 
@@ -273,18 +341,12 @@ def run_reviews_job(spark: SparkSession, raw: DataFrame, work_dir: str, limit: i
     read.  Orphan reviews are counted and reported, never refused.
     """
     from recordflow.plans.buildings import read_buildings
-    from recordflow.sources.json_report import export_json
 
     table_path = f"{work_dir}/reviews"
     buildings = read_buildings(spark, f"{work_dir}/buildings")
     append_reviews(spark, raw, table_path)
     reviews = read_reviews(spark, table_path)
-    pairs = join_inner(buildings, reviews)
-    export_json(reviews_top_rated(pairs, limit), f"{work_dir}/reviews_top_rated.json", reviews_top_rated_order())
-    by_city = reviews_by_city(buildings, reviews)
-    export_json(by_city, f"{work_dir}/reviews_by_city.json", reviews_by_city_order())
-    top_score = reviews_top_score(filter_and(pairs, buildings), limit)
-    export_json(top_score, f"{work_dir}/reviews_top_score.json", reviews_top_score_order())
+    export_join_reports(buildings, reviews, work_dir, limit)
     orphan_path = f"{work_dir}/orphan_reviews"
     orphan_audit(reviews, buildings).write.mode("overwrite").parquet(orphan_path)
     orphans = spark.read.parquet(orphan_path).count()

@@ -209,6 +209,18 @@ def song_duplicates(songs: DataFrame) -> DataFrame:
     )
 
 
+def song_catalog(songs: DataFrame) -> DataFrame:
+    """One row per (artist, song), each other column filled from whichever of its rows has a value.
+
+    The two sources lack each other's columns, so the record of one completes that of the other.
+    Where rows differ the smallest value is taken, so their order doesn't matter.  copies counts
+    the rows merged.  Tasks merge their own rows before the shuffle, so a song with many is no burden.
+    """
+    others = [c for c in SONG_FIELDS if c not in ("artist", "song")]
+    merged = songs.groupBy("artist", "song").agg(*[F.min(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
+    return merged.select(*SONG_FIELDS, "copies")
+
+
 def song_source_overlap(text_checked: DataFrame, pickle_checked: DataFrame) -> DataFrame:
     """Songs accepted from both sources: per (artist, song) present in each, the rows from each.
 
@@ -268,6 +280,19 @@ def run_songs_job(
 ) -> dict:
     """Parse, decode, validate and merge both sources into work_dir/songs, replacing it.
 
+    See load_songs for what it stores and reports.
+    """
+    return load_songs(
+        spark, text_records(song_texts), decoded_pickles(song_pickles), work_dir, longest_limit, fastest_limit, threshold
+    )
+
+
+def load_songs(
+    spark: SparkSession, records: DataFrame, decoded: DataFrame, work_dir: str,
+    longest_limit: int = 110, fastest_limit: int = 115, threshold: int = 200000,
+) -> dict:
+    """Validate and merge parsed text records and decoded pickles into work_dir/songs, replacing it.
+
     Pickle files are decoded once (the only Python step) into
     work_dir/decoded_pickles and text records are parsed and typed once into
     work_dir/checked_text; each then feeds both the accepted rows and the
@@ -279,10 +304,10 @@ def run_songs_job(
     from recordflow.sources.json_report import export_json
 
     decoded_path = f"{work_dir}/decoded_pickles"
-    decoded_pickles(song_pickles).write.mode("overwrite").parquet(decoded_path)
+    decoded.write.mode("overwrite").parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
     checked_path = f"{work_dir}/checked_text"
-    checked_text(song_texts).write.mode("overwrite").parquet(checked_path)
+    C.validate_with_defaults(records).write.mode("overwrite").parquet(checked_path)
     text_checked = spark.read.parquet(checked_path)
     pickle_checked = checked_pickles(decoded)
     songs_path = f"{work_dir}/songs"
@@ -298,4 +323,4 @@ def run_songs_job(
     )
     print_tempo_stats(songs_tempo_stats(songs))
     A.print_frequency("songs_genre_frequency", songs_genre_frequency(songs))
-    return {"table": songs_path, "rejects": rejects_path}
+    return {"table": songs_path, "rejects": rejects_path, "decoded": decoded_path}

@@ -25,6 +25,7 @@ from recordflow.plans import buildings as B
 from recordflow.plans import reviews as R
 from recordflow.plans import songs as S
 from recordflow.schemas import BUILDING_FIELDS, BUILDING_KEY, BUILDING_SCHEMA, REVIEW_SCHEMA, SONG_FIELDS, SONG_SCHEMA
+from recordflow.sources.pack_stream import arriving_packs
 
 # The folder level of a table written by a stream: one folder per micro-batch.
 BATCH_COLUMN = "load_batch"
@@ -76,19 +77,30 @@ def start_buildings_load(
 ) -> StreamingQuery:
     """Load arriving building records into the keyed table, first record per id winning.
 
-    Each micro-batch keeps per id its first record by (received_at, batch, pos),
-    drops ids stored by earlier micro-batches, and stores the rest; NULL ids go
-    to rejects_path.
+    Each micro-batch keeps per new id its first record by (received_at, batch, pos); NULL ids go
+    to rejects_path.  The ids seen so far are kept in the stream's state, so a micro-batch costs what its
+    own records cost, however many rows are stored.  A record's place in the state begins with the time of
+    the micro-batch that brought it: later records never replace it, and an id is new if that time
+    is the present one.  Spark logs this time with the batch, so a repeated attempt sees the same.
     """
+    stream = arriving_files(spark, source_dir, raw_schema, files_per_trigger)
+    now = F.current_timestamp()
+    records = B.building_records(stream).withColumn("now", now)
+    # Records without an id are set aside one by one.
+    aside = F.when(F.col(BUILDING_KEY).isNull(), F.struct("batch", "pos")).alias("aside")
+    seen = records.groupBy(F.col(BUILDING_KEY).alias("key"), aside).agg(
+        F.min(F.struct("now", *B.RECORD_ORDER, *BUILDING_FIELDS)).alias("first"), F.max("now").alias("now")
+    )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        stored = read_stream_table(spark, table_path, BUILDING_SCHEMA, before=batch_id).select(BUILDING_KEY)
-        winners = T.first_per_key(B.building_records(batch), BUILDING_KEY, B.RECORD_ORDER, BUILDING_FIELDS)
-        _write_batch(winners.join(stored, BUILDING_KEY, "left_anti"), table_path, batch_id)
-        _write_batch(B.null_id_records(batch), rejects_path, batch_id)
+        new = batch.where("first.now = now").persist()
+        try:
+            _write_batch(new.where("key is not null").select(*[f"first.{c}" for c in BUILDING_FIELDS]), table_path, batch_id)
+            _write_batch(B.null_id_records(new.where("key is null").select("first.*")), rejects_path, batch_id)
+        finally:
+            new.unpersist()
 
-    stream = arriving_files(spark, source_dir, raw_schema, files_per_trigger)
-    return _start(stream.writeStream.foreachBatch(load), checkpoint, available_now)
+    return _start(seen.writeStream.outputMode("update").foreachBatch(load), checkpoint, available_now)
 
 
 def start_reviews_append(
@@ -104,6 +116,18 @@ def start_reviews_append(
     return _start(stream.writeStream.foreachBatch(append), checkpoint, available_now)
 
 
+def start_packs_append(
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, available_now: bool = True,
+) -> StreamingQuery:
+    """Append the records of every pack file that arrives in source_dir, each file once, repeats kept."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(R.review_rows(batch), table_path, batch_id)
+
+    stream = arriving_packs(spark, source_dir, f"{checkpoint.rstrip('/')}-files")
+    return _start(stream.writeStream.foreachBatch(append), checkpoint, available_now)
+
+
 def start_text_songs_ingest(
     spark: SparkSession, source_dir: str, raw_schema: StructType, songs_path: str, rejects_path: str,
     checkpoint: str, available_now: bool = True, files_per_trigger: int | None = None,

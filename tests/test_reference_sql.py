@@ -6,6 +6,7 @@ import pytest
 
 from recordflow.plans import buildings as B
 from recordflow.plans import catalog as C
+from recordflow.plans import price_periods as P
 from recordflow.plans import reviews as R
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -38,6 +39,7 @@ CASES = {
     "building_resend_changes": B.BUILDING_RESEND_CHANGES_SQL,
     "review_comment_repeats": R.REVIEW_COMMENT_REPEATS_SQL,
     "building_price_history": B.BUILDING_PRICE_HISTORY_SQL,
+    "building_price_periods": P.BUILDING_PRICE_PERIODS_SQL,
     "city_best_buildings": R.CITY_BEST_BUILDINGS_SQL,
 }
 
