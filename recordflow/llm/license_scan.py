@@ -1,20 +1,30 @@
-"""License scan: named phrases, and windows of words that hold most of a known notice.
+"""License scan: named phrases, and an exact set-similarity join of texts with known notices.
 
 A notice is found where a window somewhat longer than itself holds at least the threshold share
-of its distinct words and the words that name its license.  Windows run over the whole text, so
-line ends and comment signs inside a notice don't matter.  A window that misses few enough words
-holds one of any larger number of them, so only windows around a few long words of each notice
-are compared.  Everything is a native expression over one row.
+of its distinct words, and the words that name its license.  Texts are cut into overlapping
+blocks that hold every such window whole, so line ends inside a notice don't matter.  Blocks and
+notices are joined as sets of words in one global order, rarest in the corpus first:
+
+* Prefix: a notice that may miss m words shares one of its m + 1 rarest with every block that
+  holds it, so the two meet on those words only.
+* Length: a block needs as many words known from notices as the notice must share.
+* Position: after the first shared word, both must still have enough words left.
+
+What passes is compared window by window.  Everything is native expressions and joins.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.llm.components import stored
+from recordflow.llm.license_notices import NOTICES, Notice
 from recordflow.llm.native import count_char, let
+from recordflow.session import new_work_dir
 
 THRESHOLD = 0.8
 
@@ -26,29 +36,6 @@ PHRASES = {
     "mit license": "mit",
 }
 
-GNU_HEADER = "as published by the free software foundation either version"
-
-# Common notices: the license each one grants, its words, and a pattern of those that name the license.
-NOTICES = [
-    ("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license (?:.* )?2"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license (?:.* )?3"),
-    ("gpl-2.0", f"under the terms of the gnu general public license {GNU_HEADER} 2", "gnu general public license .*version 2"),
-    ("gpl-3.0", f"under the terms of the gnu general public license {GNU_HEADER} 3", "gnu general public license .*version 3"),
-    ("lgpl-3.0", "licensed under the gnu lesser general public license version 3", "lesser general public license (?:.* )?3"),
-    ("lgpl-3.0", f"under the terms of the gnu lesser general public license {GNU_HEADER} 3",
-     "lesser general public license .*version 3"),
-    ("apache-2.0", "licensed under the apache license version 2 0", "apache (?:.* )?2"),
-    ("mit-notice", "released under the mit license", "mit"),
-    ("mit-grant", "permission is hereby granted free of charge to any person obtaining a copy of "
-                  "this software and associated documentation files", ""),
-    ("cc-by-4.0", "licensed under cc by 4 0", "cc by (?:version |v )?4"),
-    ("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa (?:version |v )?4"),
-    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc (?:version |v )?4"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are "
-            "permitted provided that the following conditions are met", ""),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla (?:.* )?2"),
-]
-
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -68,41 +55,61 @@ def _phrase_places(spaced: Column, phrase: str) -> Column:
     )
 
 
-def _find_notices(words: Column, threshold: float) -> Column:
-    """Label and share of every notice: the largest share of its words in one window, or NULL."""
-    plans = []
-    for label, text, name in NOTICES:
-        own = sorted(set(text.split()), key=lambda w: (-len(w), w))
+def span_of(notice: Notice, threshold: float) -> int:
+    """The most words among which the words of a notice may be spread."""
+    return math.ceil(len(notice.text.split()) / threshold - 1e-9)
+
+
+def _order_by_rarity(texts: DataFrame, notices: Sequence[Notice]) -> list[str]:
+    """The words of all notices, those that fewest texts hold first."""
+    known = sorted({w for n in notices for w in n.text.split()})
+    held = texts.select(F.explode(F.array_intersect("words", F.lit(known))).alias("word"))
+    counts = {r.word: r["count"] for r in held.groupBy("word").count().collect()}
+    return sorted(known, key=lambda w: (counts.get(w, 0), w))
+
+
+def _index(spark: SparkSession, notices: Sequence[Notice], order: list[str], threshold: float) -> DataFrame:
+    """One row per notice and word of its prefix, with the word's place among the notice's own."""
+    rows = []
+    for n in notices:
+        own = [w for w in order if w in set(n.text.split())]
         need = math.ceil(threshold * len(own) - 1e-9)
-        span = math.ceil(len(text.split()) / threshold - 1e-9)
-        plans.append((label, own, need, span, own[: len(own) - need + 1], name))
-    anchors = sorted({w for plan in plans for w in plan[4]})
-
-    def share(marks: Column, own: list[str], need: int, span: int, first: list[str], name: str) -> Column:
-        shared = lambda window: F.size(F.array_intersect(window, F.lit(own)))
-        start = lambda mark: F.greatest(mark["at"] - (span - 1), F.lit(0))
-        near = F.filter(
-            marks,
-            lambda m: F.array_contains(F.lit(first), m["word"])
-            & (shared(F.slice(words, start(m) + 1, F.lit(2 * span - 1))) >= need),
-        )
-        named = lambda window: F.concat(F.lit(" "), F.array_join(window, " "), F.lit(" ")).rlike(f" {name} ")
-        counted = lambda window: F.when((shared(window) >= need) & (named(window) if name else F.lit(True)), shared(window))
-        windows = lambda m: F.transform(
-            F.sequence(start(m), m["at"]), lambda at: let(F.slice(words, at + 1, F.lit(span)), counted)
-        )
-        return F.array_max(F.transform(near, lambda m: F.array_max(windows(m)))) / len(own)
-
-    marks = F.array_compact(F.transform(
-        words, lambda w, i: F.when(F.array_contains(F.lit(anchors), w), F.struct(w.alias("word"), i.alias("at")))
-    ))
-    return let(marks, lambda m: F.array(*[
-        F.struct(F.lit(label).alias("label"), share(m, *plan).alias("share")) for label, *plan in plans
-    ]))
+        for place, word in enumerate(own[: len(own) - need + 1]):
+            rows.append((word, place, n.label, own, need, span_of(n, threshold), f" {n.name} " if n.name else ""))
+    return spark.createDataFrame(
+        rows, "word string, place int, label string, own array<string>, need int, span int, name string"
+    )
+
+
+def _window_share() -> Column:
+    """The largest share of a notice's words that one window of a block holds, or NULL if below its need."""
+
+    def share(start: Column) -> Column:
+        window = F.slice("block", start + 1, F.col("span"))
+        shared = F.size(F.array_intersect("own", window))
+        named = F.regexp_like(F.concat(F.lit(" "), F.array_join(window, " "), F.lit(" ")), F.col("name"))
+        return F.when((shared >= F.col("need")) & named, shared / F.size("own"))
+
+    starts = F.filter(F.sequence(F.lit(0), F.size("block") - 1), lambda i: F.array_contains("own", F.get("block", i)))
+    return F.array_max(F.transform(starts, share))
+
+
+def _join_notices(texts: DataFrame, index: DataFrame, order: list[str]) -> DataFrame:
+    """Per text with a notice: its row, the labels, and the largest share."""
+    blocks = texts.select("row", F.explode("blocks").alias("block"))
+    blocks = blocks.select("row", "block", F.array_intersect(F.lit(order), "block").alias("known"))
+    words = blocks.select("row", "block", "known", F.posexplode("known").alias("at", "word"))
+    left = F.least(F.size("own") - F.col("place"), F.size("known") - F.col("at"))
+    met = words.join(F.broadcast(index), "word").where((F.size("known") >= F.col("need")) & (left >= F.col("need")))
+    shared = F.array_intersect("own", "known")
+    met = met.where((F.size(shared) >= F.col("need")) & (F.get(shared, F.lit(0)) == F.col("word")))  # once per pair
+    found = met.select("row", "label", _window_share().alias("share")).where("share is not null")
+    return found.groupBy("row").agg(F.collect_set("label").alias("notices"), F.max("share").alias("score"))
 
 
 def scan_licenses(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD,
+    notices: Sequence[Notice] = NOTICES,
 ) -> DataFrame:
     """One row per input row: phrase places, labels from phrases and notices, and a score.
 
@@ -110,13 +117,24 @@ def scan_licenses(
     text counts as empty: no words, no labels.  Rows are scanned one by one, also those that share
     an id.  Other columns of the input are not read.
     """
+    spark = docs.sparkSession
     spaced = _spaced(F.coalesce(F.col(text_col), F.lit("")))
-    names = [f"at_{i}" for i in range(len(PHRASES))]
     rows = docs.select(F.col(id_col).alias("doc_id"), spaced.alias("spaced"))
+    order = _order_by_rarity(rows.select(F.split("spaced", " ").alias("words")), notices)
+    index = _index(spark, notices, order, threshold)
+    prefixes = sorted({r.word for r in index.select("word").collect()})
+    step = max(span_of(n, threshold) for n in notices)
+
+    def blocks(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - 1, F.lit(step))
+        cut = F.transform(starts, lambda start: F.slice(words, start + 1, 2 * step))
+        return F.filter(cut, lambda block: F.arrays_overlap(block, F.lit(prefixes)))
+
+    names = [f"at_{i}" for i in range(len(PHRASES))]
     pieces = rows.select(
         "doc_id",
         F.when(F.trim("spaced") == "", F.lit(0)).otherwise(count_char(F.col("spaced"), " ") - 1).alias("n_words"),
-        let(F.split(F.trim("spaced"), " "), lambda words: _find_notices(words, threshold)).alias("notices"),
+        let(F.split(F.trim("spaced"), " "), blocks).alias("blocks"),
         *[_phrase_places(F.col("spaced"), phrase).alias(n) for n, phrase in zip(names, PHRASES, strict=True)],
     )
     firsts, lasts, counts, labels = [], [], [], []
@@ -127,7 +145,6 @@ def scan_licenses(
         lasts.append(F.col("n_words") - after - len(phrase.split()))
         counts.append(F.coalesce(F.size(at) - 1, F.lit(0)))
         labels.append(F.when(at.isNotNull(), F.lit(label)))
-    matches = F.filter("notices", lambda n: n["share"].isNotNull())
     base = F.array_compact(F.array(*labels))
     found = pieces.select(
         "doc_id",
@@ -136,10 +153,13 @@ def scan_licenses(
         F.least(*firsts).cast("long").alias("first_word"),
         F.greatest(*lasts).cast("long").alias("last_word"),
         base.alias("base"),
-        matches.alias("matches"),
+        "blocks",
+        F.monotonically_increasing_id().alias("row"),
     )
-    both = F.array_union("base", F.transform("matches", lambda n: n["label"]))
-    return found.select(
+    found = stored(found, f"{new_work_dir(spark, 'licenses')}/texts")
+    matched = found.drop("blocks").join(_join_notices(found, index, order), "row", "left")
+    both = F.array_union("base", F.coalesce("notices", F.array().cast("array<string>")))
+    return matched.select(
         "doc_id",
         "n_words",
         "n_base",
@@ -147,5 +167,5 @@ def scan_licenses(
         "last_word",
         F.array_join(F.array_sort("base"), ",").alias("base_labels"),
         F.array_join(F.array_sort(both), ",").alias("labels"),
-        F.coalesce(F.array_max(F.transform("matches", lambda n: n["share"])), F.lit(0.0)).alias("score"),
+        F.coalesce("score", F.lit(0.0)).alias("score"),
     )

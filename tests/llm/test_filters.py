@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
 import string
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from recordflow.llm.license_notices import NOTICES
 from recordflow.llm.license_scan import PHRASES, scan_licenses
 from recordflow.llm.line_dedup import drop_repeated_lines
 from recordflow.llm.quality_rules import apply_quality_rules
@@ -79,6 +82,50 @@ def test_license_phrases(documents, texts):
         assert row.base_labels == ",".join(sorted({label for _, label in places}))
 
 
+def test_license_notices_equal_brute_force(spark, texts):
+    """Every window of every text against every notice; the made-up texts hold damaged and scattered notices."""
+    rng = random.Random(8)
+    rows = [(i, t) for i, t in texts.items() if len(t or "") < 9000]
+    for i in range(200):
+        words = rng.choice(NOTICES).text.split()
+        for _ in range(rng.randint(0, len(words) // 3)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = [rng.choice(["the", "License", "2.0", "x", "version 3", "of"])]
+        around = [rng.choice(["of", "the", "license", "software", "public", "y"]) for _ in range(rng.choice([0, 30, 400]))]
+        at = rng.randint(0, len(around))
+        rows.append((5000 + i, " ".join(around[:at] + words + around[at:])))
+    found = {r.doc_id: (r.labels, r.score) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for doc, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+        labels, score = {label for phrase, label in PHRASES.items() if f" {phrase} " in f" {' '.join(words)} "}, 0.0
+        for n in NOTICES:
+            own = set(n.text.split())
+            span = math.ceil(len(n.text.split()) / 0.8 - 1e-9)
+            for start in range(len(words)):
+                window = words[start : start + span]
+                share = len(own.intersection(window)) / len(own)
+                if share >= 0.8 - 1e-9 and re.search(f" {n.name} " if n.name else "", f" {' '.join(window)} "):
+                    labels.add(n.label)
+                    score = max(score, share)
+        assert found[doc] == (",".join(sorted(labels)), score), text
+
+
+def test_license_notices_of_common_licenses(spark):
+    texts = {
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+               "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "epl-2.0": "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0",
+        "agpl-3.0": "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                    "either version 3 of the License",
+        "lgpl-2.1": "modify it under the terms of the GNU Lesser General Public License as published by the Free Software "
+                    "Foundation; either version 2.1 of the License",
+        "cc-by-nc-sa-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "": "The software of the museum is free for any person with a ticket, and the public may use it without fee.",
+    }
+    found = scan_licenses(spark.createDataFrame([(t, t) for t in texts.values()], "doc_id string, text string"))
+    assert {r.doc_id: r.labels for r in found.collect()} == {t: labels for labels, t in texts.items()}
+
+
 def test_license_notice_takes_the_most_specific(spark):
     rows = [
         (1, "x\nThis file is licensed under the GNU General Public License, version 3."),
