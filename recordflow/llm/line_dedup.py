@@ -1,17 +1,17 @@
-"""Removal of lines that repeat an earlier line, exactly or with one word changed.
+"""Removal of lines that repeat an earlier line, exactly or with one small word changed.
 
-Two lines of some length count as alike when their edit distance in words is at most one: one
-word replaced, added or left out.  Each line stands for its deletion neighbourhood, the line
-without its first word, without its second, and so on.  Joining equal neighbours finds all pairs
-within the bound:
+Two lines are alike when their edit distance in words is at most one (one word replaced, added or
+left out) and that word holds at most an eighth of the letters of its line.  So the bound
+follows from the length: a long line may differ in any word of usual size, a short one only in a
+very short word, and a line of one word in nothing.  Each line stands for its deletion
+neighbourhood, the line without its first word, without its second, and so on:
 
 - lines of equal length that agree without the word at one place differ there at most;
 - a line that equals a longer one without one word is that line with a word left out.
 
-The hashes cover every remaining word with its place, so equal keys settle the distance without
-comparing pairs, however many lines share them.  Only lines that have half of their words in
-common with another line can be within the bound, and only those make neighbourhoods, and only of
-the other half.
+Variants are joined by their hashes with the earliest line under the same key, and the words of
+both lines are then compared.  Only lines that have half of their words in common with another
+line can be within the bound, and only those make neighbourhoods, and only of the other half.
 
 Everything is native Spark: lines travel as 64-bit hashes with their place, and the texts are
 moved once, to drop the lines found.
@@ -28,7 +28,10 @@ from recordflow.llm.components import sized, stored
 from recordflow.llm.native import carried, let, words_of
 from recordflow.session import new_work_dir
 
-MIN_EDIT_WORDS = 8
+# The changed word may hold one in so many letters of its line.
+LETTERS_PER_EDIT = 8
+# A line's place in the order of all lines.  Texts that share an id are told apart by their hash.
+PLACE = ["doc_id", "version", "line_no"]
 BROADCAST_LINES = 1_000_000  # some 40 MB
 
 
@@ -40,7 +43,7 @@ def _half_keys(words: Column) -> Column:
     """
 
     def keys(w: Column) -> Column:
-        half = lambda n: F.pow(F.lit(2), F.floor(F.log2(n / 2) + 1e-9)).cast("int")
+        half = lambda n: F.greatest(F.lit(1), F.pow(F.lit(2), F.floor(F.log2(F.greatest(n, F.lit(1)) / 2) + 1e-9)).cast("int"))
         n = F.size(w)
 
         def both(size: Column) -> Column:
@@ -55,13 +58,28 @@ def _half_keys(words: Column) -> Column:
     return let(words, keys)
 
 
+def _within_one_word(a: Column, b: Column) -> Column:
+    """Whether two lists of words differ by at most one word replaced, added or left out."""
+
+    def one_more(short: Column, long: Column) -> Column:
+        n = F.size(short)
+        differs = F.zip_with(short, F.slice(long, F.lit(1), n), lambda x, y: x != y)
+        at = F.array_position(differs, True).cast("int")  # 0: the last word of long is the one more
+        rest = F.slice(short, F.greatest(at, F.lit(1)), n - at + 1) == F.slice(long, at + 1, n - at + 1)
+        return (F.size(long) == n + 1) & ((at == 0) | rest)
+
+    replaced = F.size(F.filter(F.zip_with(a, b, lambda x, y: x != y), lambda x: x)) <= 1
+    return F.when(F.size(a) == F.size(b), replaced).otherwise(one_more(a, b) | one_more(b, a))
+
+
 def _edited(lines: DataFrame) -> DataFrame:
-    """Of rows (line, doc_id, line_no, words, low, high), the lines near an earlier one.
+    """Of rows (line, PLACE, words, low, high), the lines near an earlier one.
 
     The words at places low to high are those that may differ.
     """
     spread = lines.repartition("line").select(
-        "line", "doc_id", "line_no", F.size("words").alias("n"), "low", "high", F.posexplode("words").alias("at", "word")
+        "line", *PLACE, F.size("words").alias("n"), "low", "high", F.length(F.array_join("words", "")).alias("letters"),
+        F.posexplode("words").alias("at", "word"),
     )
     by_place = Window.partitionBy("line").orderBy("at")
     before, after = by_place.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("line").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
@@ -79,21 +97,19 @@ def _edited(lines: DataFrame) -> DataFrame:
     replaced = row("replaced", "replaced", F.lit("replaced"), "n", "at", F.col("left").bitwiseXOR(F.col("right")))
     left_out = row("left out", "whole", F.lit("line"), F.col("n") - 1, F.col("left").bitwiseXOR(F.col("moved")))
     itself = row("whole", "left out", F.lit("line"), "n", whole)
-    may_differ = F.col("at").between(F.col("low"), F.col("high"))
+    may_differ = F.col("at").between(F.col("low"), F.col("high")) & (F.length("word") * LETTERS_PER_EDIT <= F.col("letters"))
     keys = sums.select(
-        "line", "doc_id", "line_no",
+        "line", F.struct(*PLACE).alias("place"),
         F.explode(F.array_compact(F.array(
             F.when(may_differ, replaced), F.when(may_differ, left_out), F.when(F.col("at") == 0, itself)
         ))).alias("k"),
-    ).select("line", "doc_id", "line_no", "k.*")
-    earlier = Window.partitionBy("key").orderBy("doc_id", "line_no").rowsBetween(Window.unboundedPreceding, -1)
-    seen = lambda role: F.coalesce(F.max(F.when(F.col("role") == role, F.col("line"))).over(earlier).isNotNull(), F.lit(False))
-    met = keys.withColumns({"replaced": seen("replaced"), "whole": seen("whole"), "left_out": seen("left out")})
-    found = (
-        F.when(F.col("partner") == "replaced", F.col("replaced")).when(F.col("partner") == "whole", F.col("whole"))
-        .otherwise(F.col("left_out"))
-    )
-    return met.where(found).select("line").distinct()
+    ).select("line", "place", "k.*")
+    # The earliest line per key and role; tasks find their own first, so a common key is no burden.
+    first = keys.groupBy("key", F.col("role").alias("partner")).agg(F.min(F.struct("place", "line")).alias("first"))
+    pairs = keys.join(first, ["key", "partner"]).where("first.place < place").select("line", F.col("first.line").alias("other")).distinct()
+    words = lambda line, name: lines.select(F.col("line").alias(line), F.col("words").alias(name))
+    compared = pairs.join(words("line", "own"), "line").join(words("other", "others"), "other")
+    return compared.where(_within_one_word(F.col("own"), F.col("others"))).select("line").distinct()
 
 
 def drop_repeated_lines(
@@ -101,29 +117,31 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """One row per input row: doc_id, n_lines, n_removed and the text without its repeated lines.
 
-    A line goes when an earlier one, by id and place, is equal or, from MIN_EDIT_WORDS words on,
-    within one word of it.  Lines without a word stay.  A NULL text has no lines and
-    stays NULL.  Repeated rows are one document and stay alike; rows that share an id must share
-    their text.  A row without an id is left as it is.  Columns named in carry come
-    along in the struct carried; others are not read.
+    A line goes when an earlier one, by id and place, is equal or within one small word of it.
+    Lines without a word stay.  A NULL text has no lines and stays NULL.  Repeated rows are one
+    document and stay alike; of different texts that share an id, one counts as earlier.  A
+    row without an id is left as it is.  Columns named in carry come along in the
+    struct carried; others are not read.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "lines")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), carried(carry))
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"), carried(carry)
+    )
     split = F.split("text", "\n")
     lines = (
-        rows.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(split).alias("line_no", "value"))
-        .withColumn("line", F.xxhash64("value"))
+        rows.where("doc_id is not null and text is not null")
+        .select("doc_id", "version", F.posexplode(split).alias("line_no", "value")).withColumn("line", F.xxhash64("value"))
     )
     worded = lines.withColumn("words", words_of(F.col("value")))
     places = stored(
         worded.select(
-            "doc_id", "line_no", "line", (F.size("words") > 0).alias("counts"),
-            F.when(F.size("words") >= MIN_EDIT_WORDS, _half_keys(F.col("words"))).alias("halves"),
+            *PLACE, "line", (F.size("words") > 0).alias("counts"),
+            F.when(F.size("words") > 0, _half_keys(F.col("words"))).alias("halves"),
         ),
         f"{folder}/places",
     )
-    place = F.struct("doc_id", "line_no")
+    place = F.struct(*PLACE)
     first = places.where("counts").groupBy("line").agg(
         F.min(place).alias("place"), F.count("*").alias("n"), F.first("halves").alias("halves")
     )
@@ -136,24 +154,25 @@ def drop_repeated_lines(
         F.min(F.when(F.col("side") == 2, F.col("same")).otherwise(0)).alias("tail"),
     )
     near = stored(near.select("line", "place.*", "low", "tail"), f"{folder}/near")
-    candidates = worded.join(sized(near, BROADCAST_LINES), ["line", "doc_id", "line_no"]).select(
-        "line", "doc_id", "line_no", "words", "low", (F.size("words") - 1 - F.col("tail")).alias("high")
-    )
+    candidates = worded.join(sized(near, BROADCAST_LINES), ["line", *PLACE]).select(
+        "line", *PLACE, "words", "low", (F.size("words") - 1 - F.col("tail")).alias("high")
+    ).dropDuplicates(["line"])
+    candidates = stored(candidates, f"{folder}/candidates")
     edited = stored(_edited(candidates), f"{folder}/edited").withColumn("edited", F.lit(True))
     repeated = first.where("n > 1").select("line", F.col("place").alias("first_place"))
     gone = F.col("counts") & (
         F.coalesce("edited", F.lit(False)) | F.coalesce(F.col("first_place") != place, F.lit(False))
     )
     marks = (
-        places.select("doc_id", "line_no", "line", "counts").join(repeated, "line", "left").join(edited, "line", "left")
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("line_no", gone.alias("gone")))).alias("marks"))
+        places.select(*PLACE, "line", "counts").join(repeated, "line", "left").join(edited, "line", "left")
+        .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("line_no", gone.alias("gone")))).alias("marks"))
     )
     kept = F.filter(F.arrays_zip(split.alias("value"), F.col("marks").alias("mark")), lambda x: ~x["mark"]["gone"])
     text = F.when(F.col("marks").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda x: x["value"]), "\n")
     )
     removed = F.size(F.filter("marks", lambda m: m["gone"]))
-    found = rows.join(marks, "doc_id", "left").select(
+    found = rows.join(marks, ["doc_id", "version"], "left").select(
         "doc_id",
         F.coalesce(F.size(split), F.lit(0)).cast("long").alias("n_lines"),
         F.when(F.col("marks").isNull(), F.lit(0)).otherwise(removed).cast("long").alias("n_removed"),

@@ -159,35 +159,59 @@ def test_license_notice_needs_the_name_of_its_license(spark):
     assert "mit-notice" not in found[1] and found[2] == "" and found[3] == "mit,mit-notice"
 
 
-def within_one_word(a: list[str], b: list[str]) -> bool:
+def within_one_small_word(a: list[str], b: list[str]) -> bool:
+    small = lambda word, line: 8 * len(word) <= len("".join(line))
     if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) <= 1
+        changed = [(x, y) for x, y in zip(a, b) if x != y]
+        return len(changed) < 2 and all(small(x, a) and small(y, b) for x, y in changed)
     short, long = sorted((a, b), key=len)
-    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short and small(w, long) for i, w in enumerate(long))
 
 
-def test_line_dedup_keeps_the_earliest(documents, texts):
+def plain_line_dedup(rows: list[tuple[int, str | None]]) -> list[tuple]:
     earlier: list[tuple[str, list[str]]] = []
-    expected = {}
-    for doc, text in sorted(texts.items()):
-        if text is None:
-            expected[doc] = (0, 0, None)
-            continue
-        kept, lines = [], text.split("\n")
+    expected = []
+    for doc, text in rows:
+        kept, lines = [], [] if text is None else text.split("\n")
         for line in lines:
             words = WORD.findall(line)
-            if not words:
+            if not words or not any(line == other or abs(len(w) - len(words)) < 2 and within_one_small_word(words, w) for other, w in earlier):
                 kept.append(line)
-                continue
-            if not any(
-                line == other or min(len(words), len(w)) >= 8 and abs(len(w) - len(words)) < 2 and within_one_word(words, w)
-                for other, w in earlier
-            ):
-                kept.append(line)
-            earlier.append((line, words))
-        expected[doc] = (len(lines), len(lines) - len(kept), "\n".join(kept))
-    found = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in drop_repeated_lines(documents).collect()}
-    assert found == expected
+            if words:
+                earlier.append((line, words))
+        expected.append((doc, len(lines), len(lines) - len(kept), None if text is None else "\n".join(kept)))
+    return expected
+
+
+def test_line_dedup_keeps_the_earliest(documents, texts):
+    found = [(r.doc_id, r.n_lines, r.n_removed, r.text) for r in drop_repeated_lines(documents).orderBy("doc_id").collect()]
+    assert found == plain_line_dedup(sorted(texts.items()))
+
+
+def test_line_dedup_follows_one_rule_at_every_length(spark):
+    """Lines of 1 to 12 made-up words in which one word of growing length is changed, added or left out."""
+    rng = random.Random(2)
+    rows = []
+    for n in range(1, 13):
+        for size in range(1, 9):
+            words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 9))) for _ in range(n)]
+            at = rng.randrange(n)
+            words[at] = words[at][0] * size
+            changed = [words[:at] + ["z" * size] + words[at + 1 :], words[:at] + words[at + 1 :], words[:at] + ["y" * size] + words[at:]]
+            rows += [(len(rows) + i, " ".join(line)) for i, line in enumerate([words, *rng.sample(changed, 2)])]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    expected = plain_line_dedup(rows)
+    assert [tuple(r) for r in found] == expected
+    assert 40 < sum(r[2] for r in expected) < len(rows) - 100
+
+
+def test_line_dedup_of_texts_that_share_an_id(spark):
+    rows = [(1, "alpha beta\ngamma"), (1, "delta\nalpha beta"), (1, "delta\nalpha beta"), (2, "gamma\nepsilon")]
+    found = [r.text.split("\n") for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert found[3] == ["epsilon"]
+    assert sorted(line for text in found[:3] for line in set(text) if line) in (
+        ["alpha beta", "delta", "delta", "gamma"], ["alpha beta", "alpha beta", "delta", "delta", "gamma"]
+    )
 
 
 def test_line_dedup_drops_short_copies_and_keeps_blank_lines(spark):
