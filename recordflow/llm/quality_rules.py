@@ -4,9 +4,10 @@ A line fails when it is noise rather than prose:
 
 - punctuation: many of its words carry runs of symbols or of exclamation marks, or it is
   long and has no sentence punctuation at all;
-- navigation: it is a list of short items between separators such as ``|``;
+- navigation: it is a list of short items between separators such as ``|``, or one of many short
+  lines in a row that don't end like a sentence, as in a menu with one item per line;
 - boilerplate: over a fifth of its words belong to phrases of site furniture, such as a cookie
-  notice.
+  notice, in one of the larger European languages.
 
 Failing lines are removed.  A document is rejected when the lines that failed held more
 than the allowed share of its words, when it is too short, or when too many of its words
@@ -37,22 +38,64 @@ SENTENCE_MARK = (
     r"[.!?;:,…。！？，、；：｡､\u060C\u061B\u061F\u06D4\u0964\u0965\u0589\u1362-\u1368\u104A\u104B\u17D4\u17D5]"
 )
 UNPUNCTUATED_WORDS = 40
-BOILERPLATE = (
-    r"(?i)\b(?:all rights reserved|accept (?:all )?cookies|we use cookies|cookie policy"
-    r"|enable javascript|terms of (?:use|service)|privacy policy|subscribe to our newsletter"
-    r"|click here to|share on (?:facebook|twitter))\b"
+# A menu has at least so many items, each of at most so many words, with at most two blank lines between.
+MENU_LINES = 5
+MENU_ITEM_WORDS = 4
+SENTENCE_END = r"[.!?:;,…。！？\u061F\u06D4\u0964\u0965\u0589][\"'”’»)\]]*\s*$"
+
+# Phrases of site furniture: cookie notices, legal lines, calls to subscribe or share.
+FURNITURE = [
+    # English
+    "all rights reserved", "accept (?:all )?cookies", "(?:(?:we|(?:this|our) (?:web)?site) )?uses? cookies", "cookie (?:policy|settings)",
+    "by continuing to (?:browse|use)(?: (?:this|the|our) (?:web)?site)?", "you agree to (?:our|the) use of cookies", "enable javascript",
+    "terms (?:of (?:use|service)|and conditions)", "privacy policy", "(?:subscribe to|sign up for) our newsletter", "click here to",
+    "share (?:this )?on (?:facebook|twitter|linkedin|whatsapp)", "skip to (?:main )?content",
+    # German
+    "alle rechte vorbehalten", "(?:diese (?:web)?(?:site|seite) |wir )?(?:verwendet|verwenden|nutzt|nutzen) cookies", "(?:alle )?cookies (?:akzeptieren|zulassen)",
+    "datenschutz(?:erklärung|bestimmungen|hinweise)", "nutzungsbedingungen", "allgemeine geschäftsbedingungen", "newsletter abonnieren",
+    "durch die weitere nutzung", "stimmen sie der verwendung von cookies zu",
+    # French
+    "tous droits réservés", "(?:ce site |nous )?(?:utilise|utilisons) des cookies", "accepter (?:tous )?les cookies", "politique de confidentialité",
+    "mentions légales", "conditions (?:générales )?d['’]utilisation", "en poursuivant votre navigation", "abonnez-vous à notre newsletter",
+    # Spanish and Portuguese
+    "todos los derechos reservados", "todos os direitos reservados", "(?:este sitio(?: web)? |este site )?(?:utiliza|usa) cookies", "aceptar (?:todas )?las cookies",
+    "política de (?:privacidad|privacidade|cookies)", "aviso legal", "(?:términos y condiciones|termos de uso)", "si continúa navegando",
+    # Italian, Dutch and Polish
+    "tutti i diritti riservati", "questo sito (?:utilizza|usa) (?:i )?cookie", "informativa sulla privacy", "alle rechten voorbehouden",
+    "deze (?:web)?site gebruikt cookies", "privacybeleid", "wszelkie prawa zastrzeżone", "ta strona używa (?:plików )?cookies?", "polityka prywatności",
+    # Russian and Ukrainian
+    "все права защищены", "(?:этот|наш) сайт использует (?:файлы )?cookie", "политика конфиденциальности", "усі права захищені",
+]
+BOILERPLATE = r"(?iU)\b(?:" + "|".join(FURNITURE) + r")\b"
+
+
+def _line_mark(line: Column) -> Column:
+    """A letter per line: x where it fails by itself, m for a possible menu item, _ if blank, else k."""
+
+    def mark(n_words: Column) -> Column:
+        noisy = F.regexp_count(line, F.lit(NOISE_RUN)) * 5 > n_words
+        menu = F.regexp_count(line, F.lit(SEPARATOR)) * 3 > n_words
+        unpunctuated = (n_words >= UNPUNCTUATED_WORDS) & ~line.rlike(SENTENCE_MARK)
+        phrases = F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " ")
+        boilerplate = F.size(words_of(phrases)) * 5 > n_words
+        return (
+            F.when(n_words == 0, "_").when(noisy | menu | unpunctuated | boilerplate, "x")
+            .when((n_words <= MENU_ITEM_WORDS) & ~line.rlike(SENTENCE_END), "m").otherwise("k")
+        )
+
+    return let(F.size(words_of(line)), mark)
+
+
+# An item with enough others before and after it.
+_IN_MENU = "|".join(
+    f"(?<={'[mx]_{0,2}' * before})m(?={'_{0,2}[mx]' * (MENU_LINES - 1 - before)})" for before in range(MENU_LINES)
 )
 
 
-def line_fails(line: Column) -> Column:
-    """Whether one line breaks the punctuation, navigation or boilerplate rule."""
-    n_words = F.size(words_of(line))
-    noisy = F.regexp_count(line, F.lit(NOISE_RUN)) * 5 > n_words
-    menu = F.regexp_count(line, F.lit(SEPARATOR)) * 3 > n_words
-    unpunctuated = (n_words >= UNPUNCTUATED_WORDS) & ~line.rlike(SENTENCE_MARK)
-    phrases = F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " ")
-    boilerplate = line.rlike(BOILERPLATE) & (F.size(words_of(phrases)) * 5 > n_words)
-    return noisy | menu | unpunctuated | boilerplate
+def good_lines(lines: Column) -> Column:
+    """The lines of a text that break no rule."""
+    marks = F.array_join(F.transform(lines, _line_mark), "")
+    return let(F.split(F.regexp_replace(marks, _IN_MENU, "x"), ""), lambda m: F.filter(lines, lambda line, i: F.get(m, i) != "x"))
 
 
 def _covered(positions: Column) -> Column:
@@ -116,7 +159,7 @@ def apply_quality_rules(
         "carried",
         words_of(F.col("text")).alias("words"),
         F.filter(lines, lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("worded_lines"),
-        F.filter(lines, lambda x: ~line_fails(x)).alias("good_lines"),
+        good_lines(lines).alias("good_lines"),
     )
     counted = measured.select(
         "doc_id",

@@ -8,12 +8,13 @@ import re
 import string
 from collections import Counter
 
+import regex
 from pyspark.sql import functions as F
 
 from recordflow.llm.license_notices import NOTICES
 from recordflow.llm.license_scan import PHRASES, scan_licenses
 from recordflow.llm.line_dedup import drop_repeated_lines
-from recordflow.llm.quality_rules import apply_quality_rules
+from recordflow.llm.quality_rules import BOILERPLATE, NOISE_RUN, SENTENCE_END, SENTENCE_MARK, SEPARATOR, apply_quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -48,6 +49,53 @@ def test_quality_drops_noise_and_keeps_prose(spark):
     assert not found[2].kept and not found[3].kept
 
 
+def plain_verdict(text: str) -> tuple[str, bool]:
+    """The cleaned text and whether it is kept, one line after another."""
+    lines, marks = text.split("\n"), []
+    for line in lines:
+        n = len(WORD.findall(line))
+        furniture = " ".join(m.group() for m in regex.finditer(BOILERPLATE.replace("(?iU)", "(?i)"), line))
+        fails = (
+            5 * len(re.findall(NOISE_RUN, line)) > n or 3 * len(re.findall(SEPARATOR, line)) > n
+            or n >= 40 and not re.search(SENTENCE_MARK, line) or 5 * len(WORD.findall(furniture)) > n
+        )
+        marks.append("_" if not n else "x" if fails else "m" if n <= 4 and not re.search(SENTENCE_END, line) else "k")
+    good = [m != "x" for m in marks]
+    for run in re.finditer("[mx](?:_{0,2}[mx]){4,}", "".join(marks)):
+        good[run.start() : run.end()] = [m == "_" for m in marks[run.start() : run.end()]]
+    clean = "\n".join(line for line, ok in zip(lines, good) if ok)
+    words, left = WORD.findall(text), WORD.findall(clean)
+    return clean, 100 * (len(words) - len(left)) <= 50 * len(words)
+
+
+def test_quality_verdict_equals_brute_force(spark, documents, texts):
+    rng = random.Random(6)
+    parts = [
+        "Home", "About us", "", "Contact", "The end of it all.", "Log in | Register", "!!! ??? ###", "Wir verwenden Cookies.", "One two three",
+        "A man who had seen the privacy policy of the town told us on Monday that it was good.", "word " * 45, "#1 a", "Все права защищены",
+    ]
+    rows = list(texts.items()) + [(9000 + i, "\n".join(rng.choice(parts) for _ in range(rng.randint(1, 25)))) for i in range(300)]
+    found = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for r, (doc, text) in zip(sorted(found, key=lambda r: r.doc_id), sorted(rows)):
+        clean, enough = plain_verdict(text or "")
+        assert (r.doc_id, r.clean_text, r.kept) == (doc, clean, enough and not r.base_failed)
+
+
+def test_quality_drops_menus_and_notices_in_several_languages(spark):
+    prose = "The committee met again on Monday, and it agreed on a new plan for the old harbour, which had been closed for years."
+    noise = [
+        "\n".join(["Home", "News", "Sport", "Weather", "Local events", "Contact", "Log in", "Help", "Jobs", "About us"]),
+        "This site uses cookies. By continuing to browse you agree to our use of cookies.",
+        "Diese Website verwendet Cookies. Weitere Informationen finden Sie in unserer Datenschutzerklärung.",
+        "Ce site utilise des cookies. Politique de confidentialité", "Este sitio web utiliza cookies. Política de privacidad",
+        "© 2020 Все права защищены.",
+    ]
+    heading = "Harbour plan\n\nA first step"  # few short lines are no menu
+    rows = [(i, f"{n}\n{prose}\n{heading}\n{prose}") for i, n in enumerate(noise)]
+    found = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.clean_text for r in found] == [f"{prose}\n{heading}\n{prose}"] * len(rows)
+
+
 def test_quality_judges_boilerplate_by_its_share_of_the_line(spark):
     article = (
         "The council voted on Monday to publish a new privacy policy for the harbour, which had none before, and asked "
