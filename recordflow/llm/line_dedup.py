@@ -1,10 +1,9 @@
-"""Removal of lines that repeat an earlier line, exactly or with one small word changed.
+"""Removal of lines that repeat an earlier line, exactly or with one word changed.
 
-Two lines are alike when their edit distance in words is at most one (one word replaced, added or
-left out) and that word holds at most an eighth of the letters of its line.  So the bound
-follows from the length: a long line may differ in any word of usual size, a short one only in a
-very short word, and a line of one word in nothing.  Each line stands for its deletion
-neighbourhood, the line without its first word, without its second, and so on:
+Two lines are alike when their edit distance in words (replaced, added or left out) is at most one
+and at most an eighth of the words of the shorter line.  Lines of fewer than eight words must
+therefore be equal: a changed word would give them another meaning.  Each longer line stands for its
+deletion neighbourhood, the line without its first word, without its second, and so on:
 
 - lines of equal length that agree without the word at one place differ there at most;
 - a line that equals a longer one without one word is that line with a word left out.
@@ -28,8 +27,8 @@ from recordflow.llm.components import sized, stored
 from recordflow.llm.native import carried, let, words_of
 from recordflow.session import new_work_dir
 
-# The changed word may hold one in so many letters of its line.
-LETTERS_PER_EDIT = 8
+# A line must have so many words for each that differs.
+WORDS_PER_EDIT = 8
 # A line's place in the order of all lines.  Texts that share an id are told apart by their hash.
 PLACE = ["doc_id", "version", "line_no"]
 BROADCAST_LINES = 1_000_000  # some 40 MB
@@ -43,7 +42,7 @@ def _half_keys(words: Column) -> Column:
     """
 
     def keys(w: Column) -> Column:
-        half = lambda n: F.greatest(F.lit(1), F.pow(F.lit(2), F.floor(F.log2(F.greatest(n, F.lit(1)) / 2) + 1e-9)).cast("int"))
+        half = lambda n: F.pow(F.lit(2), F.floor(F.log2(n / 2) + 1e-9)).cast("int")
         n = F.size(w)
 
         def both(size: Column) -> Column:
@@ -78,7 +77,7 @@ def _edited(lines: DataFrame) -> DataFrame:
     The words at places low to high are those that may differ.
     """
     spread = lines.repartition("line").select(
-        "line", *PLACE, F.size("words").alias("n"), "low", "high", F.length(F.array_join("words", "")).alias("letters"),
+        "line", *PLACE, F.size("words").alias("n"), "low", "high",
         F.posexplode("words").alias("at", "word"),
     )
     by_place = Window.partitionBy("line").orderBy("at")
@@ -97,7 +96,7 @@ def _edited(lines: DataFrame) -> DataFrame:
     replaced = row("replaced", "replaced", F.lit("replaced"), "n", "at", F.col("left").bitwiseXOR(F.col("right")))
     left_out = row("left out", "whole", F.lit("line"), F.col("n") - 1, F.col("left").bitwiseXOR(F.col("moved")))
     itself = row("whole", "left out", F.lit("line"), "n", whole)
-    may_differ = F.col("at").between(F.col("low"), F.col("high")) & (F.length("word") * LETTERS_PER_EDIT <= F.col("letters"))
+    may_differ = F.col("at").between(F.col("low"), F.col("high"))
     keys = sums.select(
         "line", F.struct(*PLACE).alias("place"),
         F.explode(F.array_compact(F.array(
@@ -117,7 +116,7 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """One row per input row: doc_id, n_lines, n_removed and the text without its repeated lines.
 
-    A line goes when an earlier one, by id and place, is equal or within one small word of it.
+    A line goes when an earlier one, by id and place, is equal or alike.
     Lines without a word stay.  A NULL text has no lines and stays NULL.  Repeated rows are one
     document and stay alike; of different texts that share an id, one counts as earlier.  A
     row without an id is left as it is.  Columns named in carry come along in the
@@ -137,7 +136,7 @@ def drop_repeated_lines(
     places = stored(
         worded.select(
             *PLACE, "line", (F.size("words") > 0).alias("counts"),
-            F.when(F.size("words") > 0, _half_keys(F.col("words"))).alias("halves"),
+            F.when(F.size("words") >= WORDS_PER_EDIT, _half_keys(F.col("words"))).alias("halves"),
         ),
         f"{folder}/places",
     )

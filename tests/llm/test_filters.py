@@ -207,13 +207,14 @@ def test_license_notice_needs_the_name_of_its_license(spark):
     assert "mit-notice" not in found[1] and found[2] == "" and found[3] == "mit,mit-notice"
 
 
-def within_one_small_word(a: list[str], b: list[str]) -> bool:
-    small = lambda word, line: 8 * len(word) <= len("".join(line))
-    if len(a) == len(b):
-        changed = [(x, y) for x, y in zip(a, b) if x != y]
-        return len(changed) < 2 and all(small(x, a) and small(y, b) for x, y in changed)
+def alike(a: list[str], b: list[str]) -> bool:
+    """One word changed, added or left out, if that is at most an eighth of the shorter line."""
     short, long = sorted((a, b), key=len)
-    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short and small(w, long) for i, w in enumerate(long))
+    if 8 > len(short) or len(long) > len(short) + 1:
+        return a == b
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) <= 1
+    return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
 
 def plain_line_dedup(rows: list[tuple[int, str | None]]) -> list[tuple]:
@@ -223,7 +224,7 @@ def plain_line_dedup(rows: list[tuple[int, str | None]]) -> list[tuple]:
         kept, lines = [], [] if text is None else text.split("\n")
         for line in lines:
             words = WORD.findall(line)
-            if not words or not any(line == other or abs(len(w) - len(words)) < 2 and within_one_small_word(words, w) for other, w in earlier):
+            if not words or not any(line == other or len(words) >= 8 and alike(words, w) for other, w in earlier):
                 kept.append(line)
             if words:
                 earlier.append((line, words))
@@ -237,20 +238,18 @@ def test_line_dedup_keeps_the_earliest(documents, texts):
 
 
 def test_line_dedup_follows_one_rule_at_every_length(spark):
-    """Lines of 1 to 12 made-up words in which one word of growing length is changed, added or left out."""
+    """Made-up lines of 2 to 20 words in which one word is changed, added or left out."""
     rng = random.Random(2)
     rows = []
-    for n in range(1, 13):
-        for size in range(1, 9):
-            words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 9))) for _ in range(n)]
-            at = rng.randrange(n)
-            words[at] = words[at][0] * size
-            changed = [words[:at] + ["z" * size] + words[at + 1 :], words[:at] + words[at + 1 :], words[:at] + ["y" * size] + words[at:]]
-            rows += [(len(rows) + i, " ".join(line)) for i, line in enumerate([words, *rng.sample(changed, 2)])]
+    for n in [*range(2, 21)] * 3:
+        words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 9))) for _ in range(n)]
+        at = rng.randrange(n)
+        changed = [words[:at] + ["z"] + words[at + 1 :], words[:at] + words[at + 1 :], words[:at] + ["y"] + words[at:]]
+        rows += [(len(rows) + i, " ".join(line)) for i, line in enumerate([words, *rng.sample(changed, 2)])]
     found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
-    expected = plain_line_dedup(rows)
-    assert [tuple(r) for r in found] == expected
-    assert 40 < sum(r[2] for r in expected) < len(rows) - 100
+    assert [tuple(r) for r in found] == plain_line_dedup(rows)
+    removed = {len(text.split()) for (_, text), r in zip(rows, found) if r.n_removed}
+    assert min(removed) == 8 and removed >= set(range(8, 20))
 
 
 def test_line_dedup_of_texts_that_share_an_id(spark):
