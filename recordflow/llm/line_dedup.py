@@ -76,7 +76,7 @@ def _edited(lines: DataFrame) -> DataFrame:
 
     The words at places low to high are those that may differ.
     """
-    spread = lines.repartition("line").select(
+    spread = lines.dropDuplicates(["line"]).select(
         "line", *PLACE, F.size("words").alias("n"), "low", "high",
         F.posexplode("words").alias("at", "word"),
     )
@@ -91,11 +91,12 @@ def _edited(lines: DataFrame) -> DataFrame:
     )
     whole = F.col("left").bitwiseXOR(F.xxhash64("word", "at")).bitwiseXOR(F.col("right"))
     row = lambda role, partner, *key: F.struct(
-        F.lit(role).alias("role"), F.lit(partner).alias("partner"), F.xxhash64(*key).alias("key")
+        F.lit(role).cast("byte").alias("role"), F.lit(partner).cast("byte").alias("partner"), F.xxhash64(*key).alias("key")
     )
-    replaced = row("replaced", "replaced", F.lit("replaced"), "n", "at", F.col("left").bitwiseXOR(F.col("right")))
-    left_out = row("left out", "whole", F.lit("line"), F.col("n") - 1, F.col("left").bitwiseXOR(F.col("moved")))
-    itself = row("whole", "left out", F.lit("line"), "n", whole)
+    whole_line, one_replaced, one_left_out = 0, 1, 2
+    replaced = row(one_replaced, one_replaced, F.lit("replaced"), "n", "at", F.col("left").bitwiseXOR(F.col("right")))
+    left_out = row(one_left_out, whole_line, F.lit("line"), F.col("n") - 1, F.col("left").bitwiseXOR(F.col("moved")))
+    itself = row(whole_line, one_left_out, F.lit("line"), "n", whole)
     may_differ = F.col("at").between(F.col("low"), F.col("high"))
     keys = sums.select(
         "line", F.struct(*PLACE).alias("place"),
@@ -105,9 +106,11 @@ def _edited(lines: DataFrame) -> DataFrame:
     ).select("line", "place", "k.*")
     # The earliest line per key and role; tasks find their own first, so a common key is no burden.
     first = keys.groupBy("key", F.col("role").alias("partner")).agg(F.min(F.struct("place", "line")).alias("first"))
-    pairs = keys.join(first, ["key", "partner"]).where("first.place < place").select("line", F.col("first.line").alias("other")).distinct()
-    words = lambda line, name: lines.select(F.col("line").alias(line), F.col("words").alias(name))
-    compared = pairs.join(words("line", "own"), "line").join(words("other", "others"), "other")
+    met = keys.select("line", "key", "partner").join(first, ["key", "partner"]).where("first.line != line")
+    pairs = met.select("line", F.col("first.line").alias("other"), F.col("first.place").alias("earlier")).distinct()
+    own = lines.select("line", F.struct(*PLACE).alias("place"), F.col("words").alias("own"))
+    others = lines.select(F.col("line").alias("other"), F.col("words").alias("others"))
+    compared = pairs.join(own, "line").where("earlier < place").join(others, "other")
     return compared.where(_within_one_word(F.col("own"), F.col("others"))).select("line").distinct()
 
 
@@ -155,7 +158,7 @@ def drop_repeated_lines(
     near = stored(near.select("line", "place.*", "low", "tail"), f"{folder}/near")
     candidates = worded.join(sized(near, BROADCAST_LINES), ["line", *PLACE]).select(
         "line", *PLACE, "words", "low", (F.size("words") - 1 - F.col("tail")).alias("high")
-    ).dropDuplicates(["line"])
+    )
     candidates = stored(candidates, f"{folder}/candidates")
     edited = stored(_edited(candidates), f"{folder}/edited").withColumn("edited", F.lit(True))
     repeated = first.where("n > 1").select("line", F.col("place").alias("first_place"))
