@@ -105,7 +105,9 @@ def _edited(lines: DataFrame) -> DataFrame:
         ))).alias("k"),
     ).select("line", "place", "k.*")
     # The earliest line per key and role; tasks find their own first, so a common key is no burden.
-    first = keys.groupBy("key", F.col("role").alias("partner")).agg(F.min(F.struct("place", "line")).alias("first"))
+    first = keys.groupBy("key", F.col("role").alias("partner")).agg(
+        F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("n")
+    ).where((F.col("partner") != one_replaced) | (F.col("n") > 1))  # a key of its own meets nothing
     met = keys.select("line", "key", "partner").join(first, ["key", "partner"]).where("first.line != line")
     pairs = met.select("line", F.col("first.line").alias("other"), F.col("first.place").alias("earlier")).distinct()
     own = lines.select("line", F.struct(*PLACE).alias("place"), F.col("words").alias("own"))
