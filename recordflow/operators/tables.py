@@ -107,3 +107,19 @@ def ignored_records(
     return paired.select(
         *ident, key, F.explode(F.array_repeat(reason, ignored)).alias("reason"), *[f"kept_{c}" for c in ident]
     )
+
+
+def swap_in(spark: SparkSession, new: str, path: str, old: str) -> None:
+    """Put the finished table at new in the place of the one at path, which is moved to old.
+
+    Readers never meet a half-written table.  If the new one can't be moved, the old one is put back.
+    """
+    jvm = spark.sparkContext._jvm
+    new_path, table, old_path = (jvm.org.apache.hadoop.fs.Path(p) for p in (new, path, old))
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(table, old_path):
+        raise OSError(f"could not move {path} to {old}")
+    if not fs.rename(new_path, table):
+        fs.rename(old_path, table)
+        raise OSError(f"could not move {new} to {path}")
+    spark.catalog.refreshByPath(path)

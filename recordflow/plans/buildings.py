@@ -86,12 +86,17 @@ def load_buildings(spark: SparkSession, raw: DataFrame, table_path: str, rejects
     set aside are not set aside again.
     """
     T.create_if_absent(spark, table_path, BUILDING_SCHEMA)
+    set_aside_null_ids(spark, raw, rejects_path)
+    T.insert_or_ignore(spark, building_records(raw), table_path, BUILDING_SCHEMA, BUILDING_KEY, RECORD_ORDER)
+
+
+def set_aside_null_ids(spark: SparkSession, raw: DataFrame, rejects_path: str) -> None:
+    """Add the records with a NULL id to the table at rejects_path, each record once."""
     aside = null_id_records(raw)
     T.create_if_absent(spark, rejects_path, aside.schema)
     known = spark.read.schema(aside.schema).parquet(rejects_path).select(*[F.col(c).alias(f"_{c}") for c in RECORD_IDENT])
     again = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RECORD_IDENT]
     aside.join(known, again, "left_anti").write.mode("append").parquet(rejects_path)
-    T.insert_or_ignore(spark, building_records(raw), table_path, BUILDING_SCHEMA, BUILDING_KEY, RECORD_ORDER)
 
 
 def load_in_two_steps(spark: SparkSession, raw: DataFrame, table_path: str, rejects_path: str, cutoff: str) -> None:
@@ -331,12 +336,20 @@ def run_buildings_job(
     """
     table_path = f"{work_dir}/buildings"
     load_buildings(spark, raw, table_path, f"{work_dir}/building_rejects")
-    table = read_buildings(spark, table_path)
-    export_json(items_cheapest(table, limit), f"{work_dir}/items_cheapest.json", by_price_then_id(True))
-    above_rows = export_items_above_mean(table, f"{work_dir}/items_above_mean.json", limit).count()
+    above_rows = write_building_reports(read_buildings(spark, table_path), work_dir, limit)
+    return {"table": table_path, "items_above_mean_rows": above_rows}
+
+
+def write_building_reports(table: DataFrame, folder: str, limit: int = 110) -> int:
+    """Write items_cheapest.json and items_above_mean.json to folder and print the other two reports.
+
+    Older files are replaced.  Returns the number of rows in items_above_mean.
+    """
+    export_json(items_cheapest(table, limit), f"{folder}/items_cheapest.json", by_price_then_id(True))
+    above_rows = export_items_above_mean(table, f"{folder}/items_above_mean.json", limit).count()
     print_price_stats(items_price_stats(table))
     A.print_frequency("items_city_frequency", items_city_frequency(table))
-    return {"table": table_path, "items_above_mean_rows": above_rows}
+    return above_rows
 
 
 # ---- reference SQL (DuckDB dialect) over the raw table `buildings`, used by the tests ----

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from recordflow.operators import analytics as A
 from recordflow.operators import tables as T
+from recordflow.plans import building_changes as BC
 from recordflow.plans import buildings as B
+from recordflow.plans import comparisons as V
 from recordflow.plans import price_periods as P
 from recordflow.plans import reviews as R
+from recordflow.plans import reviews_once as RO
 from recordflow.plans import songs as S
 from recordflow.plans.inputs import read_input
 from recordflow.schemas import BUILDING_SCHEMA, SONG_SCHEMA
@@ -116,6 +119,22 @@ def building_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.building_price_periods(read_input(spark, data_dir, "buildings"), read_input(spark, data_dir, "reviews"))
 
 
+def job_building_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "job_building_updates")
+    return B.read_buildings(spark, BC.run_updates_job(spark, read_input(spark, data_dir, "buildings"), work))
+
+
+def job_batch_withdrawal(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
+    """Loads every batch, then withdraws one: by default the one that arrived first."""
+    work = new_work_dir(spark, "job_batch_withdrawal")
+    raw = read_input(spark, data_dir, "buildings")
+    B.load_buildings(spark, raw, f"{work}/buildings", f"{work}/building_rejects")
+    batch = BC.first_batch(raw) if batch is None else batch
+    if batch is not None:
+        BC.withdraw_batch(spark, raw, work, batch)
+    return B.read_buildings(spark, f"{work}/buildings")
+
+
 def items_cheapest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported(B.items_cheapest(_buildings(spark, data_dir)), "items_cheapest", B.by_price_then_id(True))
 
@@ -217,6 +236,20 @@ def city_best_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.city_best_buildings(_buildings(spark, data_dir, PAIR_BUILDING_COLUMNS), _reviews(spark, data_dir))
 
 
+def city_best_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.city_best_value(_buildings(spark, data_dir, PAIR_BUILDING_COLUMNS), _reviews(spark, data_dir))
+
+
+def building_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.building_rating_shifts(read_input(spark, data_dir, "reviews"))
+
+
+def job_reviews_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "job_reviews_once")
+    B.load_buildings(spark, read_input(spark, data_dir, "buildings"), f"{work}/buildings", f"{work}/rejects")
+    return spark.read.parquet(RO.run_reviews_once_job(spark, read_input(spark, data_dir, "reviews"), work))
+
+
 def review_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.review_rating_distribution(_reviews(spark, data_dir))
 
@@ -365,6 +398,10 @@ def song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.song_catalog(replace_table(spark, data_dir))
 
 
+def artist_guest_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.artist_guest_songs(replace_table(spark, data_dir))
+
+
 def song_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, _, text_checked, pickle_checked = _song_parts(spark, data_dir)
     return S.song_source_overlap(text_checked, pickle_checked)

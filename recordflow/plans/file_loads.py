@@ -1,4 +1,4 @@
-"""The load jobs started from record files on disk: building pickles, review packs, song files.
+"""The load jobs started from record files on disk: building pickles, review packs, song files, products.
 
 File names may start with anything, an underscore included.  Files are read by the tasks that
 decode them; what they hold is stored once and then loaded by the same rules as stored records.
@@ -11,10 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.operators import tables as T
 from recordflow.plans import buildings as B
 from recordflow.plans import reviews as R
 from recordflow.plans import songs as S
+from recordflow.schemas import PRODUCT_FIELDS, PRODUCT_SCHEMA
 from recordflow.sources.files import read_whole_files, with_content
+from recordflow.sources.json_files import decode_json_arrays
 from recordflow.sources.kv_files import SPLIT_BYTES, read_kv_files
 from recordflow.sources.msgpack import read_pack_files
 from recordflow.sources.pickles import decode_pickle_files, rejected_pickle_files
@@ -75,3 +78,26 @@ def load_song_files(
     bad_pickles.unionByName(unusable).write.mode("overwrite").parquet(rejected)
     print(f"song files: {spark.read.parquet(rejected).count()} can't be used")
     return result | {"rejected_files": rejected}
+
+
+def load_product_files(spark: SparkSession, locations: str | Sequence[str], work_dir: str, glob: str = "*.json") -> dict:
+    """Load the product records of the JSON array files under locations into work_dir/products, replacing it.
+
+    Every object gives a row, repeats included.  isAvailable is stored as 1 or 0.  A file that is no JSON array
+    of objects stops no other: it is listed with its reason in work_dir/rejected_files.
+    """
+    decoded, table, rejected = (f"{work_dir}/{name}" for name in ("decoded_products", "products", "rejected_files"))
+    decode_json_arrays(read_whole_files(spark, locations, glob), PRODUCT_FIELDS).write.mode("overwrite").parquet(decoded)
+    rows = spark.read.parquet(decoded)
+    rows.where("error is not null").select("path", F.col("error").alias("reason")).write.mode("overwrite").parquet(rejected)
+    T.replace_table(rows.where("error is null"), table, PRODUCT_SCHEMA)
+    print(f"product files: {spark.read.parquet(rejected).count()} can't be used")
+    return {"table": table, "rejected_files": rejected}
+
+
+# The products (DuckDB dialect) that describe the raw table `buildings`, one per record.
+PRODUCTS_SQL = """
+SELECT name, prob_price / 100 AS price, floors AS quantity, street AS category, city AS "fromCity",
+       CAST(parking AS BIGINT) AS "isAvailable", views
+FROM buildings
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import strip_space, two_decimals
+from recordflow.functions.text import PY_SPACE_CLASS, strip_space, two_decimals
 from recordflow.operators import analytics as A
 from recordflow.operators import conform as C
 from recordflow.operators import tables as T
@@ -260,6 +260,26 @@ def genre_pairs(songs: DataFrame) -> DataFrame:
     )
 
 
+# A guest credit in a title, such as "(feat. A & B)" or "[with C]"; the group holds the names.
+GUEST_CREDIT = rf"(?i)[(\[](?:feat\.|featuring|with){PY_SPACE_CLASS}([^()\[\]]*)"
+
+
+def artist_guest_songs(songs: DataFrame) -> DataFrame:
+    """Per performer: the song rows of their own, and those whose title credits them as a guest.
+
+    Guests are separated by commas and & signs.  An artist value is one name, whatever it holds.  Each task
+    counts its names before they meet, so a performer with very many songs is no burden.
+    """
+    credits = F.regexp_extract_all("song", F.lit(GUEST_CREDIT), F.lit(1))
+    guests = F.flatten(F.transform(credits, lambda c: F.transform(F.split(c, "[,&]"), strip_space)))
+    named = F.coalesce(F.array_distinct(F.filter(guests, lambda g: g != "")), F.array().cast("array<string>"))
+    credit = lambda name, own: F.struct(name.alias("name"), F.lit(own).alias("own"), F.lit(1 - own).alias("guest"))
+    every = F.concat(F.array(credit(F.col("artist"), 1)), F.transform(named, lambda g: credit(g, 0)))
+    return songs.select(F.inline(every)).groupBy("name").agg(
+        F.sum("own").alias("own_songs"), F.sum("guest").alias("guest_songs")
+    )
+
+
 def approx_genre_frequency(songs: DataFrame, support: float = 0.001) -> DataFrame:
     """Genres whose share of rows reaches support, with their counts.
 

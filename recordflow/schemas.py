@@ -56,6 +56,17 @@ SONG_COLUMNS = [
 ]
 SONG_FIELDS = [name for name, _ in SONG_COLUMNS]
 
+# Keys of a product record with the kind of their values.
+PRODUCT_FIELDS = [
+    ("name", "string"),
+    ("price", "double"),
+    ("quantity", "bigint"),
+    ("category", "string"),
+    ("fromCity", "string"),
+    ("isAvailable", "boolean"),
+    ("views", "bigint"),
+]
+
 _TYPES = {"bigint": LongType(), "string": StringType(), "double": DoubleType()}
 
 
@@ -67,6 +78,8 @@ def struct_of(columns) -> StructType:
 BUILDING_SCHEMA = struct_of(BUILDING_COLUMNS)
 REVIEW_SCHEMA = struct_of(REVIEW_COLUMNS)
 SONG_SCHEMA = struct_of(SONG_COLUMNS)
+# The products table stores isAvailable as 1 or 0.
+PRODUCT_SCHEMA = struct_of([(n, "bigint" if t == "boolean" else t) for n, t in PRODUCT_FIELDS])
 
 # Raw building records as decoded from batch files: parking is still a boolean.
 RAW_BUILDING_SCHEMA = StructType(

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from recordflow.plans import building_changes as BC
 from recordflow.plans import buildings as B
 from recordflow.plans import catalog as C
+from recordflow.plans import comparisons as V
 from recordflow.plans import price_periods as P
 from recordflow.plans import reviews as R
+from recordflow.plans import reviews_once as RO
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -41,6 +44,11 @@ CASES = {
     "building_price_history": B.BUILDING_PRICE_HISTORY_SQL,
     "building_price_periods": P.BUILDING_PRICE_PERIODS_SQL,
     "city_best_buildings": R.CITY_BEST_BUILDINGS_SQL,
+    "job_building_updates": BC.UPDATED_BUILDINGS_SQL,
+    "job_batch_withdrawal": BC.WITHOUT_FIRST_BATCH_SQL,
+    "job_reviews_once": RO.REVIEWS_ONCE_SQL,
+    "city_best_value": V.CITY_BEST_VALUE_SQL,
+    "building_rating_shifts": V.BUILDING_RATING_SHIFTS_SQL,
 }
 
 
