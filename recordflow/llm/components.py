@@ -1,10 +1,13 @@
-"""Connected components of a graph that is too large for one machine."""
+"""Connected components of a graph that is too large for one machine, and joins on uneven keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PART_ROWS = 1000
+CROWDED_KEYS = 1_000_000  # some 30 MB
+
 
 def stored(df: DataFrame, path: str) -> DataFrame:
     """df written to the shared folder and read back, which cuts its lineage."""
@@ -17,6 +20,23 @@ def sized(df: DataFrame, most: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= most else df
 
 
+def spread_join(many: DataFrame, few: DataFrame, on: list[str], by: str) -> DataFrame:
+    """many joined with few, where few tells in its column n how many rows of many its key has.
+
+    The rows of a key with more than its share are dealt over several tasks by the column by, and
+    the rows of few are copied to each of them.  Only those keys are broadcast: fewer than
+    CROWDED_KEYS can have more than that part of all rows.
+    """
+    sizes = few.select(*on, "n").distinct()
+    share = max(PART_ROWS, (sizes.agg(F.sum("n")).first()[0] or 0) // CROWDED_KEYS)
+    parts = F.ceil(F.col("n") / share).cast("int")
+    crowded = sizes.where(F.col("n") > share).select(*on, parts.alias("parts"))
+    part = F.coalesce(F.pmod(F.xxhash64(by), F.col("parts")), F.lit(0)).cast("int")
+    dealt = many.join(F.broadcast(crowded), on, "left").withColumn("dealt", part).drop("parts")
+    copied = few.withColumn("dealt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [*on, "dealt"]).drop("dealt")
+
+
 def connected(edges: DataFrame, folder: str) -> DataFrame:
     """Edges (a, b) between ids become rows (node, component), the smallest id each node reaches.
 

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.components import connected, sized, stored
+from recordflow.llm.components import connected, sized, spread_join, stored
 from recordflow.llm.piecewise_hash import _by_size
 from recordflow.llm.shingle_sets import mixed, shingle_sets
 from recordflow.session import new_work_dir, ship_package
@@ -266,8 +266,10 @@ def _link_runs(runs: DataFrame, docs: DataFrame, folder: str, percent: int) -> D
     for step in itertools.count():
         at, n_pivots = f"{folder}/step-{step}", 8**step
         labelled = runs.join(label, "node", "left").select("run", "node", F.coalesce("component", "node").alias("part"))
-        apart = labelled.groupBy("run").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        members = labelled.join(apart.select("run"), "run")
+        apart = labelled.groupBy("run").agg(
+            F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")
+        ).where("low < high").select("run", "n")
+        members = spread_join(labelled, stored(apart, f"{at}/apart"), ["run"], "node").drop("n")
         if step:
             members = stored(members, f"{at}/members")
             weights = stored(_common_shingles(members.select("node"), docs, f"{at}/weights"), f"{at}/weighed")
@@ -277,20 +279,26 @@ def _link_runs(runs: DataFrame, docs: DataFrame, folder: str, percent: int) -> D
                 F.min("size").alias("smallest"), F.count("*").alias("n"), central.alias("central")
             )
             merged = F.when(F.col("n") > n_pivots, F.xxhash64("central")).otherwise(F.col("run"))
-            members = members.join(about, "run").where(
+            members = spread_join(members, stored(about, f"{at}/about"), ["run"], "node").where(
                 (100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("smallest"))
             ).select(merged.alias("run"), "node", "part", "size", "common").distinct()
         else:
             members = members.withColumns({"size": F.lit(0), "common": F.lit(0)})
-        # The same pivots in every run they are in, so that runs with like members give the same pairs.
-        order = Window.partitionBy("run").orderBy(F.col("size") - F.col("common"), F.xxhash64("node"), "node")
-        ranked = stored(members.withColumn("rank", F.row_number().over(order)), f"{at}/ranked")
-        if ranked.isEmpty():
+        members = stored(members, f"{at}/compared")
+        if members.isEmpty():
             return label
-        pivots = ranked.where(F.col("rank") <= n_pivots).select("run", *[F.col(c).alias(f"pivot_{c}") for c in ("node", "part", "rank", "size", "common")])
+        # The same pivots in every run they are in, so that runs with like members give the same pairs.
+        order = [F.col("size") - F.col("common"), F.xxhash64("node"), F.col("node")]
+        rank = F.row_number().over(Window.partitionBy("run").orderBy(*order))
+        first = members.withColumn("rank", rank).where(F.col("rank") <= n_pivots).drop("rank")
+        sizes = members.groupBy("run").agg(F.count("*").alias("n"))
+        pivots = stored(
+            first.join(sizes, "run").select("run", "n", *[F.col(c).alias(f"pivot_{c}") for c in ("node", "part", "size", "common")]),
+            f"{at}/pivots",
+        )
         enough = (100 + percent) * F.least("common", "pivot_common") >= percent * (F.col("size") + F.col("pivot_size"))
         pairs = (
-            ranked.join(pivots, "run").where("part != pivot_part and rank > pivot_rank").where(enough)
+            spread_join(members, pivots, ["run"], "node").where("part != pivot_part").where(enough)
             .select(F.least("node", "pivot_node").alias("a"), F.greatest("node", "pivot_node").alias("b")).distinct()
         )
         if tested is not None:
@@ -302,7 +310,8 @@ def _link_runs(runs: DataFrame, docs: DataFrame, folder: str, percent: int) -> D
         if not new.isEmpty():
             label = connected(links, f"{at}/components")
         # A pivot has been compared with all its run, so it needs no further place there.
-        runs = ranked.where(F.col("rank") > n_pivots).select("run", "node")
+        compared = pivots.select("run", F.col("pivot_node").alias("node"))
+        runs = members.select("run", "node").join(compared, ["run", "node"], "left_anti")
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 
-from recordflow.llm.components import connected
+from recordflow.llm.components import connected, spread_join
 from recordflow.llm.piecewise_hash import compare_with_edits, fingerprint_documents
 from recordflow.llm.repeated_spans import remove_repeated
 from recordflow.llm.shingle_join import link_similar, set_keys
@@ -79,6 +79,24 @@ def test_components_of_a_path(spark, scratch_dir):
     assert found == {i: 0 for i in range(41)} | {90: 90, 91: 90}
 
 
+def test_join_on_crowded_keys(spark, monkeypatch):
+    """Splitting the rows of a common key changes nothing, whether few has one row for it or more."""
+    monkeypatch.setattr("recordflow.llm.components.PART_ROWS", 7)
+    many = spark.range(500).selectExpr("if(id % 3 = 0, 1, id % 50) as key", "id")
+    few = many.groupBy("key").count().where("key < 20").withColumnRenamed("count", "n")
+    few = few.crossJoin(spark.createDataFrame([("a",), ("b",)], "side string"))
+    found = spread_join(many, few, ["key"], "id").select("key", "id", "n", "side")
+    assert sorted(found.collect()) == sorted(many.join(few, "key").select("key", "id", "n", "side").collect())
+
+
+def test_split_groups_give_the_same(documents, texts, monkeypatch):
+    monkeypatch.setattr("recordflow.llm.components.PART_ROWS", 2)
+    found = {r.doc_id: r.component_id for r in link_similar(documents).collect()}
+    assert found == groups_of({d: shingles(t) for d, t in texts.items()})
+    kept = {r.doc_id: bytes(r.kept) for r in remove_repeated(documents, length=50).collect()}
+    assert kept == kept_without(texts, 50)
+
+
 def test_repeated_starts():
     rng = random.Random(3)
     for round_ in range(400):
