@@ -20,7 +20,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.components import spread_join, stored
@@ -188,18 +188,22 @@ def repeated_spans(docs: DataFrame, folder: str, length: int = LENGTH) -> DataFr
     found = rows.mapInArrow(
         _fragment_rows(length), "anchor long, content long, doc_id long, start long, size long, loops boolean"
     )
-    found = stored(found, f"{folder}/fragments")
-    met = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("any_loops")).where("n > 1 or any_loops")
-    met = stored(met.select("anchor", "n"), f"{folder}/anchors")
-    shared = stored(spread_join(found, met, ["anchor"], "doc_id").drop("n"), f"{folder}/shared")
-    place = F.min(F.struct("doc_id", "start", "size")).alias("place")
-    contents = shared.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.max("loops").alias("loops"), place)
-    contents = stored(contents, f"{folder}/contents")
-    differing = contents.groupBy("anchor").agg(
-        F.count("*").alias("n"), F.sum("place.size").alias("bytes"), F.max("loops").alias("loops")
+    same = Window.partitionBy("anchor").orderBy("content")
+    sides = found.withColumns({"before": F.lag("content").over(same), "after": F.lead("content").over(same)})
+    shared = stored(
+        sides.where("before is not null or after is not null or loops").select(
+            "anchor", "doc_id", "start", "size", "loops",
+            F.coalesce(F.expr("content = before or content = after"), F.lit(False)).alias("twice"),
+            F.coalesce(F.expr("content != before"), F.lit(True)).alias("first"),
+        ),
+        f"{folder}/shared",
+    )
+    differing = shared.where("first").groupBy("anchor").agg(
+        F.count("*").alias("n"), F.sum("size").alias("bytes"), F.max("loops").alias("loops")
     ).where("n > 1 or loops").select("anchor", "n", (F.col("bytes") > CROWDED_BYTES).alias("crowded"))
     differing = stored(differing, f"{folder}/differing")
-    wanted = spread_join(contents.select("anchor", "content", "place.*"), differing, ["anchor"], "content").groupBy("doc_id").agg(
+    once = shared.where("first").select("anchor", "doc_id", "start", "size")
+    wanted = spread_join(once, differing, ["anchor"], "doc_id").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "crowded", "start", "size")).alias("parts")
     )
     cut = F.transform(
@@ -223,8 +227,7 @@ def repeated_spans(docs: DataFrame, folder: str, length: int = LENGTH) -> DataFr
     windows = stored(windows, f"{folder}/windows")
     alike = stored(windows.groupBy("content").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/alike")
     counted = spread_join(windows, alike, ["content"], "start").select("doc_id", "start", "size")
-    copies = contents.where("n > 1").select("anchor", "content", "n")
-    whole = spread_join(shared, copies, ["anchor", "content"], "doc_id").select("doc_id", "start", "size")
+    whole = shared.where("twice").select("doc_id", "start", "size")
     return whole.unionAll(compared).unionAll(counted)
 
 
