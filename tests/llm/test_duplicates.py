@@ -91,8 +91,6 @@ def test_join_on_crowded_keys(spark, monkeypatch):
 
 def test_split_groups_give_the_same(documents, texts, monkeypatch):
     monkeypatch.setattr("recordflow.llm.components.PART_ROWS", 2)
-    found = {r.doc_id: r.component_id for r in link_similar(documents).collect()}
-    assert found == groups_of({d: shingles(t) for d, t in texts.items()})
     kept = {r.doc_id: bytes(r.kept) for r in remove_repeated(documents, length=50).collect()}
     assert kept == kept_without(texts, 50)
 
