@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -35,7 +38,8 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/recordflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED_FLAG = "spark.recordflow.shippedZip"
+_ARCHIVE = "recordflow.zip"
+_shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -44,23 +48,21 @@ def ship_package(spark: SparkSession) -> None:
     Steps that run Python on the executors (file decoding, name normalization)
     unpickle functions from this package there.  When the package is not
     installed on the cluster, it is zipped once per application on the driver
-    and distributed with addPyFile, as spark-submit --py-files would.
+    and distributed with addPyFile, as spark-submit --py-files would.  The
+    sessions of an application share its files and each stream runs in a session
+    of its own, so the application's list of files tells whether it is there.
     """
     sc = spark.sparkContext
-    if sc.getLocalProperty(_SHIPPED_FLAG) or spark.conf.get(_SHIPPED_FLAG, None):
-        return
-    import os
-    import zipfile
-
-    root = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="recordflow-code-")
-    archive = os.path.join(folder, "recordflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, dirs, files in os.walk(root):
-            dirs[:] = [d for d in dirs if d != "__pycache__"]
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.join("recordflow", os.path.relpath(full, root)))
-    sc.addPyFile(archive)
-    spark.conf.set(_SHIPPED_FLAG, archive)
+    with _shipping:
+        if any(path.rpartition("/")[2] == _ARCHIVE for path in sc.listFiles):
+            return
+        root = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="recordflow-code-"), _ARCHIVE)
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for base, dirs, files in os.walk(root):
+                dirs[:] = [d for d in dirs if d != "__pycache__"]
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(base, name)
+                        zf.write(full, os.path.join("recordflow", os.path.relpath(full, root)))
+        sc.addPyFile(archive)

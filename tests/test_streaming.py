@@ -13,6 +13,7 @@ from collections import Counter
 
 from recordflow.plans import buildings as B
 from recordflow.schemas import BUILDING_SCHEMA, RAW_BUILDING_SCHEMA, REVIEW_SCHEMA
+from recordflow.session import ship_package
 from recordflow.streaming import loads as L
 
 T0 = datetime.datetime(2024, 3, 1, tzinfo=datetime.timezone.utc)
@@ -121,3 +122,10 @@ def test_orphan_audit_restart(spark, scratch_dir):
     _run(start)
     names = [r["name"] for r in spark.read.schema(REVIEW_SCHEMA).parquet(audit).collect()]
     assert names == ["Дом 2 ", "Дом 2 "]
+
+
+def test_sessions_of_an_application_ship_the_package_once(spark):
+    # Every stream runs in a session of its own.
+    for session in (spark.newSession(), spark.newSession(), spark):
+        ship_package(session)
+    assert sum(path.endswith("/recordflow.zip") for path in spark.sparkContext.listFiles) == 1
