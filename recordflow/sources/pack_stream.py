@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fnmatch import fnmatch
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +21,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 
 from recordflow.session import ship_package
 from recordflow.sources.files import open_location
-from recordflow.sources.msgpack import PACK_ROW_SCHEMA, decode_packs
-
-_ARROW_SCHEMA = pa.schema([
-    ("batch", pa.string()), ("pos", pa.int64()), ("name", pa.string()), ("rating", pa.float64()),
-    ("convenience", pa.int64()), ("security", pa.int64()), ("functionality", pa.int64()), ("comment", pa.string()),
-])
+from recordflow.sources.msgpack import PACK_ROW_SCHEMA, decode_packs, open_packs
 
 
 @dataclass
@@ -79,11 +73,7 @@ class PackStreamReader(DataSourceStreamReader):
         return [PackFile(self.folder + name) for n in range(start["entry"] + 1, end["entry"] + 1) for name in self._entry(n)]
 
     def read(self, partition: PackFile) -> Iterator[pa.RecordBatch]:
-        files, base = open_location(partition.path)
-        with files.open_input_stream(base, compression=None) as source:
-            content = source.read()
-        for frame in decode_packs(iter([pd.DataFrame({"path": [partition.path], "content": [content]})])):
-            yield pa.RecordBatch.from_pandas(frame, _ARROW_SCHEMA, preserve_index=False)
+        return decode_packs(open_packs([partition.path]))
 
 
 class PackFileSource(DataSource):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import io
 import pickle
 
 import pandas as pd
@@ -127,3 +128,18 @@ def test_records_leave_in_bounded_chunks():
     pack = b"\xdc" + (n + 1).to_bytes(2, "big") + b"\x80" * (n + 1)
     sizes = [len(f) for f in msgpack._decode_packs([pd.DataFrame({"path": ["a", "b"], "content": [pack] * 2})])]
     assert sum(sizes) == 2 * n + 2 and max(sizes) == n
+
+
+def test_a_large_pack_is_decoded_as_it_is_read():
+    n = 4 * msgpack.BLOCK_BYTES // 100
+    record = b"\x81\xa7comment\xd9\x64" + b"x" * 100
+    source = io.BytesIO(b"\xdd" + n.to_bytes(4, "big") + record * n)
+    batches = msgpack.decode_packs([("a", source)])
+    first = next(batches)
+    assert first.num_rows == msgpack.CHUNK_RECORDS and source.tell() <= 2 * msgpack.BLOCK_BYTES
+    rest = list(batches)
+    assert first.num_rows + sum(b.num_rows for b in rest) == n
+    assert {c for b in rest for c in b.column("comment").to_pylist()} == {"x" * 100}
+    cut = io.BytesIO(source.getvalue()[:-1])
+    with pytest.raises(MalformedPack, match="b: truncated at byte"):
+        list(msgpack.decode_packs([("b", cut)]))
