@@ -25,15 +25,15 @@ from recordflow.sources.msgpack import PACK_ROW_SCHEMA, decode_packs, open_packs
 
 
 @dataclass
-class PackFile(InputPartition):
-    """One pack file, read by one task."""
+class PackFiles(InputPartition):
+    """The pack files that one task reads, one after the other."""
 
-    path: str
+    paths: list[str]
 
 
 class PackStreamReader(DataSourceStreamReader):
-    def __init__(self, folder: str, log: str, glob: str):
-        self.folder, self.log, self.glob = folder.rstrip("/"), log.rstrip("/"), glob
+    def __init__(self, folder: str, log: str, glob: str, tasks: int):
+        self.folder, self.log, self.glob, self.tasks = folder.rstrip("/"), log.rstrip("/"), glob, tasks
         self.known: set[str] | None = None
         self.last = 0
 
@@ -69,15 +69,17 @@ class PackStreamReader(DataSourceStreamReader):
             self.last += 1
         return {"entry": self.last}
 
-    def partitions(self, start: dict, end: dict) -> list[PackFile]:
-        return [PackFile(self.folder + name) for n in range(start["entry"] + 1, end["entry"] + 1) for name in self._entry(n)]
+    def partitions(self, start: dict, end: dict) -> list[PackFiles]:
+        """The files between two offsets, dealt over a bounded number of tasks: each task costs a start and an output file."""
+        paths = [self.folder + name for n in range(start["entry"] + 1, end["entry"] + 1) for name in self._entry(n)]
+        return [PackFiles(paths[i::self.tasks]) for i in range(min(self.tasks, len(paths)))]
 
-    def read(self, partition: PackFile) -> Iterator[pa.RecordBatch]:
-        return decode_packs(open_packs([partition.path]))
+    def read(self, partition: PackFiles) -> Iterator[pa.RecordBatch]:
+        return decode_packs(open_packs(partition.paths))
 
 
 class PackFileSource(DataSource):
-    """Format review_packs; options path (the folder), log (where it keeps what it found) and glob."""
+    """Format review_packs; options path (the folder), log (where it keeps what it found), glob and tasks (the most per batch)."""
 
     @classmethod
     def name(cls) -> str:
@@ -87,11 +89,13 @@ class PackFileSource(DataSource):
         return PACK_ROW_SCHEMA
 
     def streamReader(self, schema) -> PackStreamReader:
-        return PackStreamReader(self.options["path"], self.options["log"], self.options.get("glob", "*.msgpack"))
+        glob, tasks = self.options.get("glob", "*.msgpack"), int(self.options.get("tasks", 64))
+        return PackStreamReader(self.options["path"], self.options["log"], glob, tasks)
 
 
 def arriving_packs(spark: SparkSession, folder: str, log: str, glob: str = "*.msgpack") -> DataFrame:
     """A stream of the records of the pack files that arrive in folder, whatever their names start with."""
     ship_package(spark)
     spark.dataSource.register(PackFileSource)
-    return spark.readStream.format("review_packs").option("log", log).option("glob", glob).load(folder)
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return spark.readStream.format("review_packs").options(log=log, glob=glob, tasks=tasks).load(folder)

@@ -20,6 +20,7 @@ from recordflow.plans.inputs import read_input
 from recordflow.schemas import BUILDING_SCHEMA, REVIEW_SCHEMA, SONG_SCHEMA
 from recordflow.sources.kv_files import read_kv_files
 from recordflow.sources.kv_text import parse_kv_text
+from recordflow.sources.pack_stream import PackFileSource
 from recordflow.streaming import loads as S
 from tests.test_streaming import _run, _uncommit_last
 
@@ -165,3 +166,12 @@ def test_arriving_packs_load_once_across_restarts(spark, scratch_dir):
     for _ in range(2):
         _run(start)
         assert stored() == {"a": 3, "b": 1}
+
+
+def test_arriving_packs_share_a_bounded_number_of_tasks(scratch_dir):
+    paths = {_write(f"{scratch_dir}/in/_{i}.msgpack", _pack(f"{i}")) for i in range(7)}
+    reader = PackFileSource({"path": f"{scratch_dir}/in", "log": f"{scratch_dir}/log", "tasks": "3"}).streamReader(None)
+    tasks = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len(tasks) == 3 and Counter(p for t in tasks for p in t.paths) == Counter(paths)
+    names = [n for t in tasks for batch in reader.read(t) for n in batch.column("name").to_pylist()]
+    assert sorted(names) == [f"{i}" for i in range(7)]
