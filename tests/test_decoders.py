@@ -7,6 +7,7 @@ import io
 import pickle
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from recordflow.sources import msgpack, pickles
@@ -143,3 +144,14 @@ def test_a_large_pack_is_decoded_as_it_is_read():
     cut = io.BytesIO(source.getvalue()[:-1])
     with pytest.raises(MalformedPack, match="b: truncated at byte"):
         list(msgpack.decode_packs([("b", cut)]))
+
+
+def test_records_leave_before_a_pack_file_is_read_whole(tmp_path):
+    n = 4 * msgpack.BLOCK_BYTES // 100
+    path = tmp_path / "long.msgpack"
+    # A made-up pack that ends too early.
+    path.write_bytes(b"\xdd" + n.to_bytes(4, "big") + (b"\x81\xa4name\xd9\x64" + b"x" * 100) * (n - 1))
+    batches = msgpack._read_packs(iter([pa.record_batch({"path": [str(path)]})]))
+    assert next(batches).num_rows == msgpack.CHUNK_RECORDS
+    with pytest.raises(MalformedPack, match="long.msgpack: truncated"):
+        list(batches)
