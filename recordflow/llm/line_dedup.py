@@ -72,48 +72,45 @@ def _within_one_word(a: Column, b: Column) -> Column:
 
 
 def _edited(lines: DataFrame) -> DataFrame:
-    """Of rows (line, PLACE, words, low, high), the lines near an earlier one.
+    """Of rows (no, words, low, high), the no of every line near an earlier one, which has a smaller no.
 
     The words at places low to high are those that may differ.
     """
-    spread = lines.dropDuplicates(["line"]).select(
-        "line", *PLACE, F.size("words").alias("n"), "low", "high",
-        F.posexplode("words").alias("at", "word"),
-    )
-    by_place = Window.partitionBy("line").orderBy("at")
-    before, after = by_place.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("line").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
-    none = F.lit(0).cast("long")
+    spread = lines.dropDuplicates(["no"]).select(
+        "no", F.size("words").alias("n"), "low", "high", F.posexplode("words").alias("at", "word")
+    ).select("no", "n", "low", "high", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved"))
+    by_place = Window.partitionBy("no").orderBy("at")
+    so_far = by_place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_words = by_place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = spread.select(
         "*",
-        F.coalesce(F.bit_xor(F.xxhash64("word", "at")).over(before), none).alias("left"),
-        F.coalesce(F.bit_xor(F.xxhash64("word", "at")).over(after), none).alias("right"),
-        F.coalesce(F.bit_xor(F.xxhash64("word", F.col("at") - 1)).over(after), none).alias("moved"),
-    )
-    whole = F.col("left").bitwiseXOR(F.xxhash64("word", "at")).bitwiseXOR(F.col("right"))
-    row = lambda role, partner, *key: F.struct(
-        F.lit(role).cast("byte").alias("role"), F.lit(partner).cast("byte").alias("partner"), F.xxhash64(*key).alias("key")
+        F.bit_xor("here").over(all_words).alias("whole"),
+        F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here")).alias("left"),
+        F.bit_xor("moved").over(all_words).bitwiseXOR(F.bit_xor("moved").over(so_far)).alias("right_moved"),
     )
+    row = lambda role, *key: F.struct(F.lit(role).cast("byte").alias("role"), F.xxhash64(*key).alias("key"))
     whole_line, one_replaced, one_left_out = 0, 1, 2
-    replaced = row(one_replaced, one_replaced, F.lit("replaced"), "n", "at", F.col("left").bitwiseXOR(F.col("right")))
-    left_out = row(one_left_out, whole_line, F.lit("line"), F.col("n") - 1, F.col("left").bitwiseXOR(F.col("moved")))
-    itself = row(whole_line, one_left_out, F.lit("line"), "n", whole)
+    replaced = row(one_replaced, F.lit("replaced"), "n", "at", F.col("whole").bitwiseXOR(F.col("here")))
+    left_out = row(one_left_out, F.lit("line"), F.col("n") - 1, F.col("left").bitwiseXOR(F.col("right_moved")))
+    itself = row(whole_line, F.lit("line"), "n", "whole")
     may_differ = F.col("at").between(F.col("low"), F.col("high"))
     keys = sums.select(
-        "line", F.struct(*PLACE).alias("place"),
+        "no",
         F.explode(F.array_compact(F.array(
             F.when(may_differ, replaced), F.when(may_differ, left_out), F.when(F.col("at") == 0, itself)
         ))).alias("k"),
-    ).select("line", "place", "k.*")
-    # The earliest line per key and role; tasks find their own first, so a common key is no burden.
-    first = keys.groupBy("key", F.col("role").alias("partner")).agg(
-        F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("n")
-    ).where((F.col("partner") != one_replaced) | (F.col("n") > 1))  # a key of its own meets nothing
-    met = keys.select("line", "key", "partner").join(first, ["key", "partner"]).where("first.line != line")
-    pairs = met.select("line", F.col("first.line").alias("other"), F.col("first.place").alias("earlier")).distinct()
-    own = lines.select("line", F.struct(*PLACE).alias("place"), F.col("words").alias("own"))
-    others = lines.select(F.col("line").alias("other"), F.col("words").alias("others"))
-    compared = pairs.join(own, "line").where("earlier < place").join(others, "other")
-    return compared.where(_within_one_word(F.col("own"), F.col("others"))).select("line").distinct()
+    ).select("no", "k.*")
+    # There are as many keys as words, so they are moved once and hold nothing but numbers.
+    earliest = lambda role: F.min(F.when(F.col("role") == role, F.col("no"))).over(Window.partitionBy("key"))
+    partner = (
+        F.when(F.col("role") == one_replaced, earliest(one_replaced))
+        .when(F.col("role") == one_left_out, earliest(whole_line))
+        .otherwise(earliest(one_left_out))
+    )
+    pairs = keys.select("no", partner.alias("other")).where("other < no").distinct()
+    words = lines.select("no", "words")
+    compared = pairs.join(words.alias("own"), "no").join(words.alias("others"), F.col("other") == F.col("others.no"))
+    return compared.where(_within_one_word(F.col("own.words"), F.col("others.words"))).select(pairs["no"]).distinct()
 
 
 def drop_repeated_lines(
@@ -157,12 +154,14 @@ def drop_repeated_lines(
         F.min(F.when(F.col("side") == 1, F.col("same")).otherwise(0)).alias("low"),
         F.min(F.when(F.col("side") == 2, F.col("same")).otherwise(0)).alias("tail"),
     )
-    near = stored(near.select("line", "place.*", "low", "tail"), f"{folder}/near")
-    candidates = worded.join(sized(near, BROADCAST_LINES), ["line", *PLACE]).select(
-        "line", *PLACE, "words", "low", (F.size("words") - 1 - F.col("tail")).alias("high")
-    )
+    # One number stands for a line and for its place among the others.
+    numbered = near.select("line", "place.*", "low", "tail").orderBy(*PLACE).withColumn("no", F.monotonically_increasing_id())
+    near = stored(numbered, f"{folder}/near")
+    met = lines.join(sized(near, BROADCAST_LINES), ["line", *PLACE]).withColumn("words", words_of(F.col("value")))
+    candidates = met.select("no", "words", "low", (F.size("words") - 1 - F.col("tail")).alias("high"))
     candidates = stored(candidates, f"{folder}/candidates")
-    edited = stored(_edited(candidates), f"{folder}/edited").withColumn("edited", F.lit(True))
+    edited = stored(_edited(candidates), f"{folder}/edited")
+    edited = near.join(edited, "no").select("line", F.lit(True).alias("edited"))
     repeated = first.where("n > 1").select("line", F.col("place").alias("first_place"))
     gone = F.col("counts") & (
         F.coalesce("edited", F.lit(False)) | F.coalesce(F.col("first_place") != place, F.lit(False))

@@ -11,6 +11,7 @@ from collections import Counter
 import regex
 from pyspark.sql import functions as F
 
+from recordflow.llm import components, line_dedup
 from recordflow.llm.license_notices import NOTICES
 from recordflow.llm.license_scan import PHRASES, scan_licenses
 from recordflow.llm.line_dedup import drop_repeated_lines
@@ -252,6 +253,19 @@ def test_line_dedup_follows_one_rule_at_every_length(spark):
     assert min(removed) == 8 and removed >= set(range(8, 20))
 
 
+def test_line_dedup_makes_and_moves_the_variants_of_lines_once(spark, monkeypatch, capsys):
+    plans = {}
+
+    def stored(df, path):
+        df.explain()
+        plans[path.rpartition("/")[2]] = capsys.readouterr().out
+        return components.stored(df, path)
+
+    monkeypatch.setattr(line_dedup, "stored", stored)
+    drop_repeated_lines(spark.createDataFrame([(1, "a b c d e f g h"), (2, "a b c d e f g x")], "doc_id long, text string"))
+    assert plans["edited"].count("Generate posexplode") == 1
+
+
 def test_line_dedup_of_texts_that_share_an_id(spark):
     rows = [(1, "alpha beta\ngamma"), (1, "delta\nalpha beta"), (1, "delta\nalpha beta"), (2, "gamma\nepsilon")]
     found = [r.text.split("\n") for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()]
